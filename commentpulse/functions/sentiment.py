@@ -163,48 +163,40 @@ def _modify(v: Column, code: Column, step: float) -> Column:
     ).otherwise(F.lit(0.0))
 
 
-def _fold_sum(features: Column, rules: ScoringRules) -> Column:
-    """Rule-adjusted valence sum of an array of ``struct(w, v, m)`` in token order.
+def _negate(v: Column, code: Column, rules: ScoringRules) -> Column:
+    return v * F.when(code == MODIFIER_CODES["negator"], F.lit(rules.negation_factor)).otherwise(F.lit(1.0))
 
-    One left-to-right pass keeps the modifier codes of the last three words.
-    Valences are summed as they come; at the first ``but`` the running sum is
-    halved, which equals halving each earlier valence (a factor of one half is
-    exact in binary floating point), and later valences are scaled by 1.5.
+
+def _adjusted_valences(words: Column, valences: Column, modifiers: Column, rules: ScoringRules) -> Column:
+    """Per token, its valence after the modifier, negation and ``but`` rules.
+
+    ``valences`` and ``modifiers`` are arrays aligned with ``words``; the
+    modifiers of the three preceding tokens are read by index, so each token
+    is adjusted independently and the whole step works on plain doubles.
     """
     s1, s2, s3 = rules.modifier_steps
-    init = F.struct(
-        F.lit(0.0).alias("s"),
-        F.lit(0.0).alias("m1"),
-        F.lit(0.0).alias("m2"),
-        F.lit(0.0).alias("m3"),
-        F.lit(False).alias("but"),
-    )
+    but_at = F.array_position(words, BUT_WORD) - F.lit(1)  # -1 when absent
 
-    def step(acc: Column, x: Column) -> Column:
-        v, m, w = x["v"], x["m"], x["w"]
-        m1, m2, m3 = acc["m1"], acc["m2"], acc["m3"]
+    def adjust(v: Column, i: Column) -> Column:
+        m1 = F.get(modifiers, i - 1)
+        m2 = F.get(modifiers, i - 2)
+        m3 = F.get(modifiers, i - 3)
         boosted = _modify(_modify(_modify(v, m1, s1), m2, s2), m3, s3)
-        neg = F.lit(rules.negation_factor)
-        one = F.lit(1.0)
-        negated = (
-            boosted
-            * F.when(m1 == MODIFIER_CODES["negator"], neg).otherwise(one)
-            * F.when(m2 == MODIFIER_CODES["negator"], neg).otherwise(one)
-            * F.when(m3 == MODIFIER_CODES["negator"], neg).otherwise(one)
-        )
-        adjusted = F.when(v == 0, F.lit(0.0)).otherwise(negated)
-        first_but = (~acc["but"]) & (w == BUT_WORD)
-        base = F.when(first_but, acc["s"] * F.lit(rules.before_but)).otherwise(acc["s"])
-        factor = F.when(acc["but"], F.lit(rules.after_but)).otherwise(one)
-        return F.struct(
-            (base + adjusted * factor).alias("s"),
-            m.alias("m1"),
-            m1.alias("m2"),
-            m2.alias("m3"),
-            (acc["but"] | (w == BUT_WORD)).alias("but"),
+        negated = _negate(_negate(_negate(boosted, m1, rules), m2, rules), m3, rules)
+        factor = (
+            F.when(but_at < 0, F.lit(1.0))
+            .when(i < but_at, F.lit(rules.before_but))
+            .when(i > but_at, F.lit(rules.after_but))
+            .otherwise(F.lit(1.0))
         )
+        return F.when(v == 0, F.lit(0.0)).otherwise(negated * factor)
+
+    return F.transform(valences, adjust)
 
-    return F.aggregate(features, init, step, lambda acc: acc["s"])
+
+def _sum(values: Column) -> Column:
+    """Left-to-right sum of a double array (0.0 when empty)."""
+    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
 
 
 def _finish(s: Column, text: Column, rules: ScoringRules) -> Column:
@@ -222,14 +214,41 @@ def _finish(s: Column, text: Column, rules: ScoringRules) -> Column:
 
 
 def sentiment_score(text: Column | str, lexicon: SentimentLexicon, rules: ScoringRules = DEFAULT_RULES) -> Column:
-    """Score of cleaned text from -1 to 1; null or blank text scores 0.0."""
+    """Score of cleaned text from -1 to 1; null or blank text scores 0.0.
+
+    A single expression, usable in any projection.  For wide use prefer
+    :func:`add_sentiment_score`, which computes the token arrays once.
+    """
     t = F.col(text) if isinstance(text, str) else text
     words = F.transform(tokens(t), strip_word)
-    features = F.transform(
-        words,
-        lambda w: F.struct(w.alias("w"), lexicon.valence(w).alias("v"), lexicon.modifier(w).alias("m")),
+    valences = F.transform(words, lexicon.valence)
+    modifiers = F.transform(words, lexicon.modifier)
+    return _finish(_sum(_adjusted_valences(words, valences, modifiers, rules)), t, rules)
+
+
+def add_sentiment_score(
+    df: DataFrame,
+    lexicon: SentimentLexicon,
+    text: str = "content_clean",
+    out: str = "sentiment_score",
+    rules: ScoringRules = DEFAULT_RULES,
+) -> DataFrame:
+    """``df`` plus ``out``, the score of ``text``.
+
+    The words and their looked-up valences and modifier codes are projected
+    as columns first, so each token is looked up once; the rules then read
+    neighbouring modifiers by index.  Row-local, so it serves streams too.
+    """
+    words = F.transform(tokens(F.col(text)), strip_word)
+    staged = df.withColumn("_words", words).withColumns(
+        {
+            "_vals": F.transform(F.col("_words"), lexicon.valence),
+            "_mods": F.transform(F.col("_words"), lexicon.modifier),
+        }
     )
-    return _finish(_fold_sum(features, rules), t, rules)
+    adjusted = _adjusted_valences(F.col("_words"), F.col("_vals"), F.col("_mods"), rules)
+    scored = staged.withColumn(out, _finish(_sum(adjusted), F.col(text), rules))
+    return scored.drop("_words", "_vals", "_mods")
 
 
 def score_by_join(
@@ -243,8 +262,9 @@ def score_by_join(
     """``key`` plus ``sentiment_score``, looking words up with a distributed join.
 
     For lexicons too large to embed: tokens are exploded with their position,
-    joined to the term table (Spark chooses broadcast or shuffle by size), and
-    regrouped per row.  The same rules as :func:`sentiment_score` apply.
+    joined to the term table (Spark chooses broadcast or shuffle by the
+    table's measured size), and regrouped per row.  The same rules as
+    :func:`sentiment_score` apply.  Batch only: regrouping is stateful.
     """
     codes = (
         F.when(F.col("kind") == "booster", MODIFIER_CODES["booster"])
@@ -257,27 +277,43 @@ def score_by_join(
         .groupBy("w")
         .agg(F.max("lv").alias("lv"), F.max("lm").alias("lm"))
     )
-    toks = df.select(*key, F.posexplode(F.transform(tokens(F.col(text)), strip_word)).alias("pos", "w"))
+    # A row id of our own: keys may repeat (a message sent twice) and must not
+    # merge two rows' tokens.  Each group is one row's tokens, so no group
+    # grows with the data.
+    base = df.select(*key, text).withColumn("_rid", F.monotonically_increasing_id())
+    toks = base.select(
+        "_rid", *key, text, F.posexplode_outer(F.transform(tokens(F.col(text)), strip_word)).alias("pos", "w")
+    )
     looked = toks.join(terms, "w", "left").select(
+        "_rid",
         *key,
-        "pos",
-        F.struct(
-            F.col("w"),
-            F.coalesce("lv", F.lit(0.0)).alias("v"),
-            F.when(F.col("w").endswith(NEGATOR_SUFFIX), F.lit(float(MODIFIER_CODES["negator"])))
-            .otherwise(F.coalesce("lm", F.lit(0.0)))
-            .alias("m"),
+        text,
+        F.when(
+            F.col("pos").isNotNull(),
+            F.struct(
+                F.col("pos"),
+                F.col("w"),
+                F.coalesce("lv", F.lit(0.0)).alias("v"),
+                F.when(F.col("w").endswith(NEGATOR_SUFFIX), F.lit(float(MODIFIER_CODES["negator"])))
+                .otherwise(F.coalesce("lm", F.lit(0.0)))
+                .alias("m"),
+            ),
         ).alias("f"),
     )
-    per_row = looked.groupBy(*key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "f"))), lambda x: x["f"]).alias("features")
+    per_row = looked.groupBy("_rid").agg(
+        *[F.first(k).alias(k) for k in key],
+        F.first(text).alias(text),
+        F.array_sort(F.collect_list("f")).alias("_t"),
     )
-    sums = per_row.select(*key, _fold_sum(F.col("features"), rules).alias("_s"))
-    return (
-        df.select(*key, text)
-        .join(sums, key, "left")
-        .select(*key, _finish(F.col("_s"), F.col(text), rules).alias("sentiment_score"))
+    arrays = per_row.select(
+        *key,
+        text,
+        F.transform("_t", lambda x: x["w"]).alias("_words"),
+        F.transform("_t", lambda x: x["v"]).alias("_vals"),
+        F.transform("_t", lambda x: x["m"]).alias("_mods"),
     )
+    adjusted = _adjusted_valences(F.col("_words"), F.col("_vals"), F.col("_mods"), rules)
+    return arrays.select(*key, _finish(_sum(adjusted), F.col(text), rules).alias("sentiment_score"))
 
 
 def sentiment_label(score: Column | str, positive: float = 0.05, negative: float = -0.05) -> Column:

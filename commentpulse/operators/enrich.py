@@ -16,8 +16,8 @@ from commentpulse.functions.sentiment import (
     DEFAULT_RULES,
     ScoringRules,
     SentimentLexicon,
+    add_sentiment_score,
     sentiment_label,
-    sentiment_score,
     type_weight,
 )
 from commentpulse.functions.text import clean_text
@@ -64,12 +64,8 @@ def score_rows(
     processed_at: Column | None = None,
 ) -> DataFrame:
     """Add processing time, score, label, weight, weighted score and event time."""
-    scored = df.withColumns(
-        {
-            "processed_at": F.current_timestamp() if processed_at is None else processed_at,
-            "sentiment_score": sentiment_score("content_clean", lexicon, rules),
-        }
-    )
+    stamped = df.withColumn("processed_at", F.current_timestamp() if processed_at is None else processed_at)
+    scored = add_sentiment_score(stamped, lexicon, "content_clean", "sentiment_score", rules)
     return scored.withColumns(
         {
             "sentiment_label": sentiment_label("sentiment_score"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentpulse.functions.codec import encode_json
-from commentpulse.functions.sentiment import SentimentLexicon, sentiment_label, sentiment_score, type_weight
+from commentpulse.functions.sentiment import SentimentLexicon, add_sentiment_score, sentiment_label, type_weight
 from commentpulse.functions.text import clean_text
 from commentpulse.functions.timefn import event_time
 from commentpulse.operators import enrich as enrich_ops
@@ -63,12 +63,8 @@ def event_time_from_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _scored_every_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     lex = load_lexicon(spark, tables_dir)
     decoded = decode_messages(spark, tables_dir)
-    return decoded.select(
-        "partition",
-        "offset",
-        "type",
-        sentiment_score(clean_text("content"), lex).alias("sentiment_score"),
-    )
+    cleaned = decoded.select("partition", "offset", "type", clean_text("content").alias("content_clean"))
+    return add_sentiment_score(cleaned, lex).drop("content_clean")
 
 
 def score_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +131,7 @@ def filter_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _kept_tokens(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    scored = scored_messages(spark, tables_dir, ARRIVAL_KEY + extra)
+    scored = scored_messages(spark, tables_dir, ARRIVAL_KEY)
     return words.filter_stop_words(words.tokenize(scored, keep=ARRIVAL_KEY + extra))
 
 
