@@ -59,9 +59,13 @@ def drop_blank_deleted(df: DataFrame, c: str = "content", markers: tuple[str, ..
     return df.filter(has_content(c, markers))
 
 
-def sequence_ids(df: DataFrame, order: list[str], prefix: str = "m_", out: str = "comment_id") -> DataFrame:
+def sequence_ids(
+    df: DataFrame, order: list[str], prefix: str = "m_", out: str = "comment_id", position: str | None = None
+) -> DataFrame:
     """``df`` plus ``out``: ``prefix`` and the row's 0-based position in ``order``.
 
+    With ``position`` set, the position itself is kept in that column as well.
+
     Positions are gapless and unique.  Rows are cut into blocks of the order
     key, each at most ``ID_BLOCK_ROWS`` rows; block sizes are counted (one small
     row per block), their running start is summed over that small table, and
@@ -80,7 +84,10 @@ def sequence_ids(df: DataFrame, order: list[str], prefix: str = "m_", out: str =
     # is built and broadcasts it only when it is actually small.
     within = Window.partitionBy(*keys).orderBy(F.col(last))
     numbered = blocked.join(starts, keys).withColumn("_pos", F.col("_start") + F.row_number().over(within) - 1)
-    return numbered.withColumn(out, F.concat(F.lit(prefix), F.col("_pos").cast("string"))).drop("_blk", "_start", "_pos")
+    numbered = numbered.withColumn(out, F.concat(F.lit(prefix), F.col("_pos").cast("string")))
+    if position:
+        numbered = numbered.withColumnRenamed("_pos", position)
+    return numbered.drop("_blk", "_start", "_pos")
 
 
 def replicate(df: DataFrame, times: int = 50, out: str = "copy") -> DataFrame:

@@ -21,7 +21,7 @@ from commentpulse.functions.timefn import event_time
 from commentpulse.operators import enrich as enrich_ops
 from commentpulse.operators import metrics, window, words
 from commentpulse.schema import ARRIVAL_ORDER, SCORED_FIELDS
-from commentpulse.sources import tables
+from commentpulse.sources import tables, workdir
 
 ARRIVAL_KEY = ("timestamp", "partition", "offset")
 
@@ -223,8 +223,29 @@ def archive_report(archive: DataFrame, start: datetime, end: datetime) -> DataFr
     (and prune by, when the archive is partitioned by date).
     """
     in_range = archive.filter((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
+    if "event_date" in archive.columns:
+        days = (F.col("event_date") >= F.lit(start.date())) & (F.col("event_date") <= F.lit(end.date()))
+        in_range = in_range.filter(days)
     return window.dashboard_metrics(in_range)
 
 
+def write_report_archive(scored: DataFrame, path: str) -> None:
+    """Append scored rows to a Parquet archive partitioned by UTC event date.
+
+    The raw order key stays with each row, so reports can break ties by
+    arrival; a date range then reads only the folders of its days.
+    """
+    scored.withColumn("event_date", metrics.utc_day("event_time")).write.mode("append").partitionBy(
+        "event_date"
+    ).parquet(path)
+
+
 REPORT_START = datetime(2026, 4, 3, tzinfo=timezone.utc)
 REPORT_END = datetime(2026, 4, 10, tzinfo=timezone.utc)
+
+
+def archive_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard metrics over archived rows of 2026-04-03 up to 2026-04-10 (UTC)."""
+    path = workdir.run_dir(spark, "report-archive")
+    write_report_archive(scored_messages(spark, tables_dir, ARRIVAL_KEY), path)
+    return archive_report(spark.read.parquet(path), REPORT_START, REPORT_END)
