@@ -126,3 +126,40 @@ def write_comment_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = workdir.run_dir(spark, "comment-csv")
     csvfiles.write_comment_csv(tables.dump_rows(spark, tables_dir).select(*DUMP_FIELDS), out)
     return csvfiles.read_comment_csv(spark, out).select(*DUMP_FIELDS)
+
+
+# --- the same reports stated in SQL over dump_rows, for checking ---------------
+
+# A body is usable when it is not null, holds a character outside Unicode
+# White_Space and U+001C-U+001F, and is not exactly '[deleted]'.
+_USABLE_BODY_SQL = (
+    "body IS NOT NULL"
+    " AND regexp_matches(body, '[^\\t\\n\\x{0B}\\f\\r \\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}"
+    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]')"
+    " AND body <> '[deleted]'"
+)
+
+KEPT_DUMP_MESSAGES_SQL = f"""
+SELECT file_name, record_no, COALESCE(subreddit, '') AS subreddit, 'kaggle_user' AS author,
+       body AS content, '' AS parent_post, 'comment' AS type, '' AS parent_id, '' AS link_id
+FROM dump_rows
+WHERE {_USABLE_BODY_SQL}
+"""
+
+DUMP_COMMENT_IDS_SQL = f"""
+SELECT file_name, record_no,
+       'm_' || CAST(ROW_NUMBER() OVER (ORDER BY file_name, record_no) - 1 AS VARCHAR) AS comment_id
+FROM dump_rows
+WHERE {_USABLE_BODY_SQL}
+"""
+
+DUMP_COPIES_SQL = """
+SELECT CAST(copy AS INTEGER) AS copy, file_name, record_no, subreddit, body, controversiality, score
+FROM dump_rows, (SELECT unnest(range(50)) AS copy)
+"""
+
+DUMP_CSV_FIELDS_SQL = """
+SELECT NULLIF(subreddit, '') AS subreddit, NULLIF(body, '') AS body,
+       NULLIF(controversiality, '') AS controversiality, NULLIF(score, '') AS score
+FROM dump_rows
+"""
