@@ -60,6 +60,11 @@ class ScoringRules:
 DEFAULT_RULES = ScoringRules()
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _bucket_count(n_terms: int) -> int:
     """A power of two giving about eight terms per bucket."""
     b = 1
@@ -87,26 +92,37 @@ class BucketedTerms:
 
     @classmethod
     def from_frame(cls, terms: DataFrame, key: str, value: Column, max_terms: int) -> "BucketedTerms":
-        n_terms = terms.count()
+        # One pass: at most max_terms + 1 rows ever reach the driver, so the
+        # bound is checked without a separate count.  Each term comes with
+        # Spark's own hash of it, the one lookups use to find its bucket.
+        rows = (
+            terms.select(F.col(key).alias("k"), value.cast("double").alias("v"), F.hash(F.col(key)).alias("h"))
+            .limit(max_terms + 1)
+            .collect()
+        )
+        n_terms = len(rows)
         if n_terms > max_terms:
-            raise ValueError(f"{n_terms} terms exceed the embedding bound of {max_terms}")
+            raise ValueError(f"more than {max_terms} terms exceed the embedding bound")
         buckets = _bucket_count(n_terms)
-        grouped = (
-            terms.select(
-                _bucket_index(F.col(key), buckets).alias("b"),
-                F.struct(F.col(key).alias("k"), value.cast("double").alias("v")).alias("kv"),
-            )
-            .groupBy("b")
-            .agg(F.map_from_entries(F.collect_list("kv")).alias("m"))
-        )
-        # At most n_terms entries in `buckets` rows: bounded by the check above.
-        by_bucket = {row["b"]: row["m"] for row in grouped.collect()}
-        payload = [by_bucket.get(i, {}) for i in range(1, buckets + 1)]
+        payload = [{} for _ in range(buckets)]
+        for row in rows:
+            # Python's % is non-negative for a positive modulus, as pmod is.
+            payload[row["h"] % buckets][row["k"]] = row["v"]
         return cls(json.dumps(payload), buckets, n_terms)
 
     def column(self) -> Column:
         return F.from_json(F.lit(self._json), "array<map<string,double>>")
 
+    def lookup_sql(self, word: str, table: str | None = None) -> str:
+        """SQL for :meth:`lookup` of the SQL expression ``word``.
+
+        ``table`` names a column holding :meth:`column`; without it the table
+        is written into the SQL text itself.
+        """
+        if table is None:
+            table = f"from_json({sql_string(self._json)}, 'array<map<string,double>>')"
+        return f"try_element_at(element_at({table}, pmod(hash({word}), {self.buckets}) + 1), {word})"
+
     def lookup(self, word: Column) -> Column:
         """Value of ``word``, or null when it is not a term."""
         bucket = F.element_at(self.column(), _bucket_index(word, self.buckets))
@@ -143,6 +159,16 @@ class SentimentLexicon:
     def valence(self, word: Column) -> Column:
         return F.coalesce(self.valences.lookup(word), F.lit(0.0))
 
+    def valence_sql(self, word: str, table: str | None = None) -> str:
+        return f"coalesce({self.valences.lookup_sql(word, table)}, 0.0D)"
+
+    def modifier_sql(self, word: str, table: str | None = None) -> str:
+        negator = float(MODIFIER_CODES["negator"])
+        return (
+            f"CASE WHEN endswith({word}, {sql_string(NEGATOR_SUFFIX)}) THEN {negator!r}D"
+            f" ELSE coalesce({self.modifiers.lookup_sql(word, table)}, 0.0D) END"
+        )
+
     def modifier(self, word: Column) -> Column:
         return F.when(word.endswith(NEGATOR_SUFFIX), F.lit(float(MODIFIER_CODES["negator"]))).otherwise(
             F.coalesce(self.modifiers.lookup(word), F.lit(0.0))
@@ -155,75 +181,89 @@ def strip_word(token: Column) -> Column:
     return F.regexp_replace(token, f"^{chars}+|{chars}+$", "")
 
 
-def _modify(v: Column, code: Column, step: float) -> Column:
+def _strip_word_sql(token: str) -> str:
+    chars = "[" + STRIP_CHARS.replace("-", r"\-") + "]"
+    return f"regexp_replace({token}, {sql_string(f'^{chars}+|{chars}+$')}, '')"
+
+
+def _words_sql(text: str) -> str:
+    """SQL for the stripped words of the non-empty space-separated tokens of ``text``."""
+    return f"transform(filter(split({text}, ' '), x -> length(x) > 0), x -> {_strip_word_sql('x')})"
+
+
+def _num(x: float) -> str:
+    """A double literal in Spark SQL."""
+    return f"{float(x)!r}D"
+
+
+def _modify_sql(v: str, code: str, step: float) -> str:
     """Move ``v`` by ``step``: away from zero for a booster, toward it for a dampener."""
-    away = F.when(v < 0, F.lit(-step)).otherwise(F.lit(step))
-    return v + F.when(code == MODIFIER_CODES["booster"], away).when(
-        code == MODIFIER_CODES["dampener"], -away
-    ).otherwise(F.lit(0.0))
+    away = f"(CASE WHEN {v} < 0 THEN {_num(-step)} ELSE {_num(step)} END)"
+    booster, dampener = MODIFIER_CODES["booster"], MODIFIER_CODES["dampener"]
+    return f"({v} + CASE WHEN {code} = {booster} THEN {away} WHEN {code} = {dampener} THEN -{away} ELSE 0.0D END)"
 
 
-def _negate(v: Column, code: Column, rules: ScoringRules) -> Column:
-    return v * F.when(code == MODIFIER_CODES["negator"], F.lit(rules.negation_factor)).otherwise(F.lit(1.0))
+def _negate_sql(v: str, code: str, rules: ScoringRules) -> str:
+    negator = MODIFIER_CODES["negator"]
+    return f"({v} * CASE WHEN {code} = {negator} THEN {_num(rules.negation_factor)} ELSE 1.0D END)"
 
 
-def _adjusted_valences(words: Column, valences: Column, modifiers: Column, rules: ScoringRules) -> Column:
+def _adjusted_valences_sql(words: str, valences: str, modifiers: str, rules: ScoringRules) -> str:
     """Per token, its valence after the modifier, negation and ``but`` rules.
 
-    ``valences`` and ``modifiers`` are arrays aligned with ``words``; the
+    ``valences`` and ``modifiers`` name arrays aligned with ``words``; the
     modifiers of the three preceding tokens are read by index, so each token
     is adjusted independently and the whole step works on plain doubles.
+    The rules are written as one SQL expression: Spark parses it in a single
+    call, however many operators it holds.
     """
     s1, s2, s3 = rules.modifier_steps
-    but_at = F.array_position(words, BUT_WORD) - F.lit(1)  # -1 when absent
-
-    def adjust(v: Column, i: Column) -> Column:
-        m1 = F.get(modifiers, i - 1)
-        m2 = F.get(modifiers, i - 2)
-        m3 = F.get(modifiers, i - 3)
-        boosted = _modify(_modify(_modify(v, m1, s1), m2, s2), m3, s3)
-        negated = _negate(_negate(_negate(boosted, m1, rules), m2, rules), m3, rules)
-        factor = (
-            F.when(but_at < 0, F.lit(1.0))
-            .when(i < but_at, F.lit(rules.before_but))
-            .when(i > but_at, F.lit(rules.after_but))
-            .otherwise(F.lit(1.0))
-        )
-        return F.when(v == 0, F.lit(0.0)).otherwise(negated * factor)
-
-    return F.transform(valences, adjust)
+    m1, m2, m3 = (f"get({modifiers}, i - {k})" for k in (1, 2, 3))
+    boosted = _modify_sql(_modify_sql(_modify_sql("v", m1, s1), m2, s2), m3, s3)
+    negated = _negate_sql(_negate_sql(_negate_sql(boosted, m1, rules), m2, rules), m3, rules)
+    but_at = f"(array_position({words}, '{BUT_WORD}') - 1)"  # -1 when absent
+    factor = (
+        f"CASE WHEN {but_at} < 0 THEN 1.0D WHEN i < {but_at} THEN {_num(rules.before_but)}"
+        f" WHEN i > {but_at} THEN {_num(rules.after_but)} ELSE 1.0D END"
+    )
+    return f"transform({valences}, (v, i) -> CASE WHEN v = 0 THEN 0.0D ELSE {negated} * {factor} END)"
 
 
-def _sum(values: Column) -> Column:
-    """Left-to-right sum of a double array (0.0 when empty)."""
-    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+def _count_char_sql(text: str, ch: str) -> str:
+    return f"(length({text}) - length(replace({text}, '{ch}', '')))"
 
 
-def _finish(s: Column, text: Column, rules: ScoringRules) -> Column:
+def _finish_sql(total: str, text: str, rules: ScoringRules) -> str:
     """Punctuation emphasis, normalisation and rounding of a valence sum."""
-    bangs = F.least(count_char(text, "!"), F.lit(rules.exclaim_max)) * F.lit(rules.exclaim_step)
-    marks = count_char(text, "?")
-    quest = F.when(marks > 3, F.lit(rules.question_many)).when(
-        marks > 1, marks * F.lit(rules.question_step)
-    ).otherwise(F.lit(0.0))
-    emphasis = bangs + quest
-    s = F.coalesce(s, F.lit(0.0))
-    emphasised = F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(F.lit(0.0))
-    normalised = emphasised / F.sqrt(emphasised * emphasised + F.lit(rules.normaliser))
-    return F.coalesce(F.round(normalised, rules.digits), F.lit(0.0))
-
-
-def sentiment_score(text: Column | str, lexicon: SentimentLexicon, rules: ScoringRules = DEFAULT_RULES) -> Column:
+    bangs = f"(least({_count_char_sql(text, '!')}, {rules.exclaim_max}) * {_num(rules.exclaim_step)})"
+    marks = _count_char_sql(text, "?")
+    quest = (
+        f"(CASE WHEN {marks} > 3 THEN {_num(rules.question_many)}"
+        f" WHEN {marks} > 1 THEN {marks} * {_num(rules.question_step)} ELSE 0.0D END)"
+    )
+    s = f"coalesce({total}, 0.0D)"
+    emphasised = f"(CASE WHEN {s} > 0 THEN {s} + ({bangs} + {quest}) WHEN {s} < 0 THEN {s} - ({bangs} + {quest}) ELSE 0.0D END)"
+    normalised = f"({emphasised} / sqrt({emphasised} * {emphasised} + {_num(rules.normaliser)}))"
+    return f"coalesce(round({normalised}, {rules.digits}), 0.0D)"
+
+
+def _score_sql(words: str, valences: str, modifiers: str, text: str, rules: ScoringRules) -> str:
+    adjusted = _adjusted_valences_sql(words, valences, modifiers, rules)
+    total = f"aggregate({adjusted}, 0.0D, (acc, x) -> acc + x)"
+    return _finish_sql(total, text, rules)
+
+
+def sentiment_score(text: str, lexicon: SentimentLexicon, rules: ScoringRules = DEFAULT_RULES) -> Column:
     """Score of cleaned text from -1 to 1; null or blank text scores 0.0.
 
     A single expression, usable in any projection.  For wide use prefer
     :func:`add_sentiment_score`, which computes the token arrays once.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    words = F.transform(tokens(t), strip_word)
-    valences = F.transform(words, lexicon.valence)
-    modifiers = F.transform(words, lexicon.modifier)
-    return _finish(_sum(_adjusted_valences(words, valences, modifiers, rules)), t, rules)
+    t = f"`{text}`"
+    words = _words_sql(t)
+    valences = f"transform({words}, w -> {lexicon.valence_sql('w')})"
+    modifiers = f"transform({words}, w -> {lexicon.modifier_sql('w')})"
+    return F.expr(_score_sql(words, valences, modifiers, t, rules))
 
 
 def add_sentiment_score(
@@ -239,16 +279,22 @@ def add_sentiment_score(
     as columns first, so each token is looked up once; the rules then read
     neighbouring modifiers by index.  Row-local, so it serves streams too.
     """
-    words = F.transform(tokens(F.col(text)), strip_word)
-    staged = df.withColumn("_words", words).withColumns(
+    # The term tables enter as constant columns: the optimizer folds them
+    # into the projection, and the SQL text stays short.
+    staged = df.withColumns(
+        {
+            "_words": F.expr(_words_sql(f"`{text}`")),
+            "_lexv": lexicon.valences.column(),
+            "_lexm": lexicon.modifiers.column(),
+        }
+    ).withColumns(
         {
-            "_vals": F.transform(F.col("_words"), lexicon.valence),
-            "_mods": F.transform(F.col("_words"), lexicon.modifier),
+            "_vals": F.expr(f"transform(_words, w -> {lexicon.valence_sql('w', '_lexv')})"),
+            "_mods": F.expr(f"transform(_words, w -> {lexicon.modifier_sql('w', '_lexm')})"),
         }
     )
-    adjusted = _adjusted_valences(F.col("_words"), F.col("_vals"), F.col("_mods"), rules)
-    scored = staged.withColumn(out, _finish(_sum(adjusted), F.col(text), rules))
-    return scored.drop("_words", "_vals", "_mods")
+    scored = staged.withColumn(out, F.expr(_score_sql("_words", "_vals", "_mods", f"`{text}`", rules)))
+    return scored.drop("_words", "_lexv", "_lexm", "_vals", "_mods")
 
 
 def score_by_join(
@@ -312,8 +358,8 @@ def score_by_join(
         F.transform("_t", lambda x: x["v"]).alias("_vals"),
         F.transform("_t", lambda x: x["m"]).alias("_mods"),
     )
-    adjusted = _adjusted_valences(F.col("_words"), F.col("_vals"), F.col("_mods"), rules)
-    return arrays.select(*key, _finish(_sum(adjusted), F.col(text), rules).alias("sentiment_score"))
+    score = F.expr(_score_sql("_words", "_vals", "_mods", f"`{text}`", rules))
+    return arrays.select(*key, score.alias("sentiment_score"))
 
 
 def sentiment_label(score: Column | str, positive: float = 0.05, negative: float = -0.05) -> Column:

@@ -186,14 +186,17 @@ def thread_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_comments(spark: SparkSession, tables_dir: str, n: int = 3000) -> DataFrame:
     """The ``n`` scored rows that arrived last on the topic."""
-    scored = scored_messages(spark, tables_dir, ARRIVAL_KEY)
-    latest = window.latest_rows(scored, n, ARRIVAL_ORDER)
-    return latest.select(*window.WINDOW_COLUMNS)
+    return _latest_with_time(spark, tables_dir, n).select(*window.WINDOW_COLUMNS)
 
 
 def _latest_with_time(spark: SparkSession, tables_dir: str, n: int = 3000) -> DataFrame:
-    scored = scored_messages(spark, tables_dir, ARRIVAL_KEY)
-    return window.latest_rows(scored, n, ARRIVAL_ORDER).select("timestamp", *window.WINDOW_COLUMNS)
+    lex = load_lexicon(spark, tables_dir)
+
+    def scored(raw: DataFrame) -> DataFrame:
+        return enrich_ops.enrich(raw, lex, ARRIVAL_KEY)
+
+    latest = window.latest_derived_rows(tables.topic_messages(spark, tables_dir), scored, n, ARRIVAL_ORDER)
+    return latest.select("timestamp", *window.WINDOW_COLUMNS)
 
 
 def min_rows_gate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,12 +21,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its scan yields fewer partitions than cores.
+
+    A table stored as a few large row groups is read by as many tasks, which
+    would leave most cores idle while text is cleaned and scored.  Such a scan
+    holds at most a few file splits per core, so one round-robin shuffle of it
+    is cheap; a large table arrives in many splits and passes through as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_messages")
+    return spread(read_table(spark, tables_dir, "topic_messages"))
 
 
 def dump_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "dump_rows")
+    return spread(read_table(spark, tables_dir, "dump_rows"))
 
 
 def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,8 @@ def read_topic_stream(spark: SparkSession, topic: str, max_per_trigger: int | No
             .option("subscribe", name)
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "true")
+            # Split large offset ranges so every core works on a micro-batch.
+            .option("minPartitions", str(spark.sparkContext.defaultParallelism))
         )
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
