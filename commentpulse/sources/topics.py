@@ -149,8 +149,14 @@ def publish_stream(rows: DataFrame, topic: str, checkpoint: str) -> DataStreamWr
     )
 
 
-def read_feed_stream(spark: SparkSession, topic: str, max_per_trigger: int | None = None) -> DataFrame:
-    """A feed topic as a stream of ``partition, offset, timestamp, value`` of the raw messages."""
+def read_feed_stream(
+    spark: SparkSession, topic: str, max_per_trigger: int | None = None, starting: str = "earliest"
+) -> DataFrame:
+    """A feed topic as a stream of ``partition, offset, timestamp, value`` of the raw messages.
+
+    ``starting`` is ``earliest`` to replay the whole feed or ``latest`` to tail
+    only new messages (Kafka); a folder topic is always read from the start.
+    """
     if not is_kafka(topic):
         return read_topic_stream(spark, topic, max_per_trigger)
     servers, name = kafka_address(topic)
@@ -158,7 +164,7 @@ def read_feed_stream(spark: SparkSession, topic: str, max_per_trigger: int | Non
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", name)
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", starting)
         .option("includeHeaders", "true")
     )
     if max_per_trigger:
