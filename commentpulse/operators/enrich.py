@@ -63,20 +63,39 @@ def score_rows(
     rules: ScoringRules = DEFAULT_RULES,
     processed_at: Column | None = None,
 ) -> DataFrame:
-    """Add processing time, score, label, weight, weighted score and event time."""
+    """Add processing time, score, label, weight, weighted score and (if absent) event time."""
     stamped = df.withColumn("processed_at", F.current_timestamp() if processed_at is None else processed_at)
     scored = add_sentiment_score(stamped, lexicon, "content_clean", "sentiment_score", rules)
-    return scored.withColumns(
+    labelled = scored.withColumns(
         {
             "sentiment_label": sentiment_label("sentiment_score"),
             "weight": type_weight("type"),
         }
-    ).withColumns(
-        {
-            "weighted_score": F.col("sentiment_score") * F.col("weight"),
-            "event_time": event_time("created_utc"),
-        }
+    ).withColumn("weighted_score", F.col("sentiment_score") * F.col("weight"))
+    if "event_time" in df.columns:
+        return labelled
+    return labelled.withColumn("event_time", event_time("created_utc"))
+
+
+def usable_messages(messages: DataFrame, keep: tuple[str, ...] = TOPIC_KEY) -> DataFrame:
+    """``keep``, the nine raw fields, cleaned body and title, and event time of
+    every message with a non-empty cleaned body and a usable event time.
+
+    The checks run on values computed once: each message becomes an array of
+    at most one struct, filtered, and expanded by a generator.  A plain
+    filter on the computed columns would be pushed below their projection by
+    the optimizer and the cleaning recomputed there, before any repartition.
+    """
+    parsed = messages.select(*keep, decode_value("value").alias("_m"))
+    m = F.col("_m")
+    staged = F.struct(
+        *[m[n].alias(n) for n in RAW_FIELDS],
+        clean_text(m["content"]).alias("content_clean"),
+        clean_text(m["parent_post"]).alias("parent_post_clean"),
+        event_time(m["created_utc"]).alias("event_time"),
     )
+    kept = F.filter(F.array(staged), lambda r: has_text(r["content_clean"]) & r["event_time"].isNotNull())
+    return parsed.select(*keep, F.inline(kept))
 
 
 def enrich(
@@ -91,11 +110,7 @@ def enrich(
     A message is dropped when its cleaned body is null or empty, or when its
     event time is unusable.  Repeated messages stay separate rows.
     """
-    decoded = decode(messages, keep)
-    cleaned = drop_empty_clean(add_clean_text(decoded))
-    timed = cleaned.withColumn("event_time", event_time("created_utc"))
-    kept = drop_untimed(timed).drop("event_time")
-    scored = score_rows(kept, lexicon, rules, processed_at)
+    scored = score_rows(usable_messages(messages, keep), lexicon, rules, processed_at)
     return scored.select(*keep, *SCORED_FIELDS)
 
 
