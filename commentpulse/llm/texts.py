@@ -16,22 +16,34 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
 
 
-def struct_of_text(text: Column, schema: str, worker: Callable[..., Callable[[bytes], tuple]], *args) -> Column:
-    """A struct column computed from each text's UTF-8 bytes; a null text counts as empty.
+def struct_of_row(columns: list[Column], schema: str, worker: Callable[..., Callable[..., tuple]], *args) -> Column:
+    """A struct column computed in Python from the values of ``columns``, row by row.
 
     ``worker(*args)`` is called once per task, so it can build tables that all
-    texts of the task share; the function it returns maps one text to the
-    struct's values.
+    rows of the task share; the function it returns maps one row's values to
+    the struct's values.
     """
     fields = to_arrow_type(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of_text = worker(*args)
-        for texts in batches:
-            rows = [of_text(text.as_py() or b"") for text in texts]
-            columns = zip(*rows) if rows else [[] for _ in fields]
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        of_row = worker(*args)
+        for arrays in batches:
+            rows = [of_row(*(value.as_py() for value in row)) for row in zip(*arrays)]
+            values = zip(*rows) if rows else [[] for _ in fields]
             yield pa.StructArray.from_arrays(
-                [pa.array(values, kind.type) for values, kind in zip(columns, fields)], fields=list(fields)
+                [pa.array(column, kind.type) for column, kind in zip(values, fields)], fields=list(fields)
             )
 
-    return F.arrow_udf(run, schema)(text.cast("binary"))
+    # A second column makes Spark hand over tuples of arrays, whatever their number.
+    inputs = columns if len(columns) > 1 else [*columns, F.lit(None).cast("boolean")]
+    return F.arrow_udf(run, schema)(*inputs)
+
+
+def struct_of_text(text: Column, schema: str, worker: Callable[..., Callable[[bytes], tuple]], *args) -> Column:
+    """Like :func:`struct_of_row` for one text, given as UTF-8 bytes; a null text counts as empty."""
+
+    def of_text(*args) -> Callable[..., tuple]:
+        inner = worker(*args)
+        return lambda text, _: inner(text)
+
+    return struct_of_row([F.coalesce(text.cast("binary"), F.lit(b""))], schema, of_text, *args)
