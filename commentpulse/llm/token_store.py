@@ -41,7 +41,7 @@ LOW = np.uint64(1 << 31)
 HALF = np.uint64(32)
 
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 
 BLOCKS = (
     "part int, block int, doc_ids binary, lengths binary, n_tokens bigint, lanes int, payload binary, marks binary, "
@@ -127,13 +127,13 @@ class Coder:
 class WordIds(dict):
     """Packed token ids of words, computed when first asked for."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, kind: str) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.kind = tokenizer, kind
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        packed = np.array(ids, "<u4").tobytes()
+        packed = np.array(ids, self.kind).tobytes()
         if len(word) < 100:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -141,30 +141,35 @@ class WordIds(dict):
         return packed
 
 
-def tokenizer_worker(definition: str, end_id: int) -> Callable[[bytes], tuple]:
-    of_word = WordIds(Tokenizer.from_str(definition))
-    end = np.array([end_id], "<u4").tobytes()
+def tokenizer_worker(definition: str, end_id: int, kind: str) -> Callable[[bytes], tuple]:
+    of_word = WordIds(Tokenizer.from_str(definition), kind)
+    end = np.array([end_id], kind).tobytes()
     return lambda text: (b"".join(map(of_word.__getitem__, text.split())) + end,)
 
 
+def id_kind(definition: str) -> str:
+    """The smallest integer type that holds every id of the tokenizer."""
+    return "<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def tokenize(text: Column, definition: str, end_id: int) -> Column:
-    """Token ids of each text and the end id, as little-endian 32-bit integers.
+    """Token ids of each text and the end id, packed as :func:`id_kind` says.
 
     For tokenizers that drop white space and never join words across it, as
     the word-level BPE vocabulary here: each word's ids are then the same
     alone as within the text, and a word is tokenized once per task.
     """
-    return struct_of_text(text, "ids binary", tokenizer_worker, definition, end_id)["ids"]
+    return struct_of_text(text, "ids binary", tokenizer_worker, definition, end_id, id_kind(definition))["ids"]
 
 
-def token_counts(encoded: DataFrame) -> DataFrame:
+def token_counts(encoded: DataFrame, kind: str) -> DataFrame:
     """How often each token id occurs, added up within tasks first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
+                found = np.bincount(np.frombuffer(ids.as_py(), kind))
                 longer = np.zeros(max(len(found), len(counts)), np.int64)
                 longer[: len(counts)] = counts
                 longer[: len(found)] += found
@@ -176,14 +181,14 @@ def token_counts(encoded: DataFrame) -> DataFrame:
     return partial.groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def write_store(encoded: DataFrame, path: str) -> None:
+def write_store(encoded: DataFrame, path: str, kind: str = "<u4") -> None:
     """Write documents (id, ids) in rising id order, null first, as a store at ``path``.
 
-    ``encoded`` is read several times, so it should be a stored table.  The
+    ``kind`` is the integer type of the packed ids.  ``encoded`` is read several times, so it should be a stored table.  The
     frequency table has one row per token of the vocabulary; it is the only
     thing the driver sees.
     """
-    counted = token_counts(encoded).collect()
+    counted = token_counts(encoded, kind).collect()
     counts = np.zeros(max((row.token for row in counted), default=0) + 1, np.int64)
     for row in counted:
         counts[row.token] = row.n
@@ -205,7 +210,7 @@ def write_store(encoded: DataFrame, path: str) -> None:
 
         for batch in batches:
             for key, ids in zip(*batch.columns):
-                held.append(np.frombuffer(ids.as_py(), "<u4"))
+                held.append(np.frombuffer(ids.as_py(), kind))
                 keys.append(key.as_py())
                 size += len(held[-1])
                 if size >= BLOCK_TOKENS:
@@ -267,7 +272,7 @@ def store_documents(docs: DataFrame, definition: str, path: str, end_id: int = 1
     staged = os.path.join(workdir.run_dir(docs.sparkSession, "token-ids"), "encoded")
     encoded = docs.select(F.col("doc_id").alias("id"), tokenize(F.col("text"), definition, end_id).alias("ids"))
     encoded.write.option("compression", "zstd").parquet(staged)
-    write_store(docs.sparkSession.read.parquet(staged), path)
+    write_store(docs.sparkSession.read.parquet(staged), path, id_kind(definition))
 
 
 def stored_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
