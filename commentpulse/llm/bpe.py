@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with the ranks of a tiktoken vocabulary.
 
 Each pre-token is merged by a rank queue: one bucket of positions per merge
-rank, and above the buckets a bitmap tree whose lowest set bit names the next
-rank.  Positions live in a linked list, so a merge touches two neighbours
+rank, and above the buckets a two-level bitmap whose lowest set bits name the
+next rank.  Positions live in a linked list, so a merge touches two neighbours
 only, and entries made stale by an earlier merge are skipped when they come
 up.  A pre-token of n bytes takes about n steps, however long it is.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
@@ -33,84 +34,76 @@ WORD = re.compile(f"{SPACE}*{OTHER}+|{SPACE}+")
 WORD_END = re.compile(f"(?<={OTHER})(?={SPACE})")
 SECTION = 1 << 20
 
-#: Words, and pre-tokens, whose ids a task remembers before it starts anew.
-REMEMBERED = 700_000
+#: Words and pre-tokens whose ids a task remembers before it starts anew.  Pre-tokens cost more to merge anew.
+WORDS = 200_000
+PIECES = 1_000_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-class RankQueue:
-    """Positions by rank; the lowest rank comes first, then the lowest position.
+def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one pre-token.
 
-    Two bitmap levels of 1,024 bits each cover a million ranks.
+    ``buckets`` holds the positions waiting at each rank, the lowest first.
+    ``words`` has one bit per rank with a bucket, 1,024 to a word, and ``top``
+    one bit per word that is not zero, so two find-first-set steps give the
+    next rank.
     """
-
-    __slots__ = ("buckets", "words", "top")
-
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.words: dict[int, int] = {}
-        self.top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        if bucket := self.buckets.get(rank):
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        word = rank >> 10
-        self.words[word] = self.words.get(word, 0) | 1 << (rank & 1023)
-        self.top |= 1 << word
-
-    def pop(self) -> tuple[int, int]:
-        top = self.top
-        word = (top & -top).bit_length() - 1
-        bits = self.words[word]
-        lowest = bits & -bits
-        rank = word << 10 | lowest.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.words[word] = bits ^ lowest
-            if bits == lowest:
-                self.top = top & (top - 1)
-        return rank, position
-
-
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token."""
     if piece in ranks:
         return [ranks[piece]]
     end = len(piece)
     # after[i] is where the part at i ends, before[i] where the part ahead of it starts.
     after = list(range(1, end + 2))
     before = list(range(-1, end))
-    pair = [ranks.get(piece[at : at + 2]) for at in range(end - 1)] + [None, None]
-    queue = RankQueue()
-    push, pop, rank_of = queue.push, queue.pop, ranks.get
-    for at, rank in enumerate(pair):
-        if rank is not None:
-            push(rank, at)
-    while queue.top:
-        rank, at = pop()
+    rank_of = ranks.get
+    pair = [rank_of(piece[at : at + 2]) for at in range(end - 1)] + [None, None]
+    buckets: dict[int, list[int]] = {}
+    words: dict[int, int] = {}
+    top = 0
+    waiting = [(rank, at) for at, rank in enumerate(pair) if rank is not None]
+    while True:
+        for rank, at in waiting:
+            if rank in buckets:
+                heappush(buckets[rank], at)
+            else:
+                buckets[rank] = [at]
+                word = rank >> 10
+                if word in words:
+                    words[word] |= 1 << (rank & 1023)
+                else:
+                    words[word] = 1 << (rank & 1023)
+                    top |= 1 << word
+        if not top:
+            break
+        word = (top & -top).bit_length() - 1
+        bits = words[word]
+        rank = (word << 10) + (bits & -bits).bit_length() - 1
+        bucket = buckets[rank]
+        at = heappop(bucket)
+        if not bucket:
+            del buckets[rank]
+            if bits := bits & (bits - 1):
+                words[word] = bits
+            else:
+                del words[word]
+                top &= top - 1
+        waiting = []
         if pair[at] != rank:
             continue
         middle = after[at]
         pair[middle] = None
         stop = after[at] = after[middle]
         before[stop] = at
-        if stop < end:
-            pair[at] = rank = rank_of(piece[at : after[stop]])
-            if rank is not None:
-                push(rank, at)
-        else:
-            pair[at] = None
+        pair[at] = rank = rank_of(piece[at : after[stop]]) if stop < end else None
+        if rank is not None:
+            waiting.append((rank, at))
         if at:
             ahead = before[at]
             pair[ahead] = rank = rank_of(piece[ahead:stop])
             if rank is not None:
-                push(rank, ahead)
+                waiting.append((rank, ahead))
     ids, at = [], 0
     while at < end:
         ids.append(ranks[piece[at : after[at]]])
@@ -118,17 +111,22 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Remembered(dict):
     """Results of ``compute`` by text, forgotten all at once when there are too many."""
 
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
+    def __init__(self, compute: Callable[[str], bytes], most: int) -> None:
         super().__init__()
+        self.most = most
         self.compute = compute
 
     def __missing__(self, text: str) -> bytes:
         result = self.compute(text)
         if len(text) < 100:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.most:
                 self.clear()
             self[text] = result
         return result
@@ -146,8 +144,8 @@ def sections(text: str) -> Iterator[str]:
 def encoder(content: bytes) -> Callable[[bytes], tuple]:
     ranks = read_ranks(content)
     pieces = regex.compile(PATTERN)
-    of_piece = Remembered(lambda piece: np.array(merge(piece.encode(), ranks), "<u4").tobytes())
-    of_word = Remembered(lambda word: b"".join(map(of_piece.__getitem__, pieces.findall(word))))
+    of_piece = Remembered(lambda piece: packed(merge(piece.encode(), ranks)), PIECES)
+    of_word = Remembered(lambda word: b"".join(map(of_piece.__getitem__, pieces.findall(word))), WORDS)
 
     def of_text(text: bytes) -> tuple:
         parts = sections(text.decode("utf-8", "replace"))
