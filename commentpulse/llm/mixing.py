@@ -35,7 +35,7 @@ def word_count(text: Column) -> Column:
 def source_targets(
     sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, epochs: int = EPOCHS
 ) -> DataFrame:
-    """Words wanted of each source: (source, source_size, target).
+    """Words wanted of each source: (source, source_size, target), and the budget of all together.
 
     Sources in code point order, null last, get the weights in turn.  The
     budget is ``share`` times all words.  No source gives more than ``epochs``
@@ -61,7 +61,8 @@ def source_targets(
     # Levels fall after the first source that stays under its limit; its level holds for all after it.
     level = F.max(F.when(~full, F.col("level"))).over(everything)
     target = F.when(full, F.col("limit")).otherwise(level * F.col("weight")).cast("double")
-    return levels.select("source", "source_size", target.alias("target"))
+    budget = F.floor(F.sum("source_size").over(everything) * share)
+    return levels.select("source", "source_size", target.alias("target"), budget.alias("budget"))
 
 
 def mix(
@@ -101,9 +102,7 @@ def mix(
         .withColumn("slice", F.floor(F.col("finish") * n_blocks))
     )
     queued = running_sum(timed, "size", [], "slice", ["finish", "source", "draw", "id", "copy"], "queued")
-    # No rounding: the budget is compared in whole words.
-    budget = targets.agg(F.floor(F.sum("source_size") * share).alias("budget"))
-    return queued.crossJoin(F.broadcast(budget)).select(
+    return queued.select(
         "id", "source", "size", "source_size", "target", "copy", "finish", (F.col("queued") <= F.col("budget")).alias("taken")
     )
 
