@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from commentpulse.schema import RAW_FIELDS, RAW_SCHEMA, SCORED_FIELDS
 
 
+STRICT = {"allowSingleQuotes": "false"}
+
+
 def decode_value(value: Column | str, schema: StructType = RAW_SCHEMA) -> Column:
     """Struct of ``schema`` parsed from a binary UTF-8 JSON payload.
 
@@ -19,15 +22,11 @@ def decode_value(value: Column | str, schema: StructType = RAW_SCHEMA) -> Column
     """
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    parsed = F.from_json(text, schema)
+    parsed = F.from_json(text, schema, STRICT)
+    # The parser stops after the first value; as elements of an array, more values or trailing text show.
+    whole = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)) == 1
     null_struct = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(F.is_valid_utf8(text) & parsed.isNotNull(), parsed).otherwise(null_struct)
-
-
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Raw topic rows to the nine raw fields, keeping the columns in ``keep``."""
-    decoded = messages.select(*keep, decode_value("value").alias("_m"))
-    return decoded.select(*keep, *[F.col("_m")[name].alias(name) for name in RAW_FIELDS])
+    return F.when(F.is_valid_utf8(text) & parsed.isNotNull() & whole, parsed).otherwise(null_struct)
 
 
 def encode_json(columns: list[str] = SCORED_FIELDS) -> Column:
@@ -39,11 +38,6 @@ def encode_json(columns: list[str] = SCORED_FIELDS) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]))
 
 
-def encode_rows(df: DataFrame, keep: tuple[str, ...] = (), columns: list[str] = SCORED_FIELDS) -> DataFrame:
-    """``keep`` columns plus ``value``, the JSON of ``columns``."""
-    return df.select(*keep, encode_json(columns).alias("value"))
-
-
 def decode_json(value: Column | str, schema: StructType) -> Column:
     """Struct of ``schema`` from JSON text (or UTF-8 bytes) with an explicit schema."""
     v = F.col(value) if isinstance(value, str) else value

@@ -18,8 +18,7 @@ Scoring is one row-local expression: the lexicon is embedded as a constant
 array of small hash buckets, so a lookup costs a hash and a short scan, no
 Python worker runs, and no shuffle is needed.  That also makes the scorer
 usable unchanged on a stream.  The lexicon is a dimension table that does not
-grow with the comments; its size is checked before it is embedded, and beyond
-the bound :func:`score_by_join` scores through a distributed join instead.
+grow with the comments.
 """
 
 from __future__ import annotations
@@ -30,8 +29,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentpulse.functions.text import count_char, tokens
-
 # Modifier kinds and the codes the scorer uses for them.
 MODIFIER_CODES = {"booster": 1, "dampener": 2, "negator": 3}
 NEGATOR_SUFFIX = "n't"
@@ -73,10 +70,6 @@ def _bucket_count(n_terms: int) -> int:
     return b
 
 
-def _bucket_index(word: Column, buckets: int) -> Column:
-    return F.pmod(F.hash(word), F.lit(buckets)) + F.lit(1)
-
-
 class BucketedTerms:
     """A term-to-double table embedded in the plan as hash buckets of small maps.
 
@@ -91,18 +84,10 @@ class BucketedTerms:
         self._json = literal_json
 
     @classmethod
-    def from_frame(cls, terms: DataFrame, key: str, value: Column, max_terms: int) -> "BucketedTerms":
-        # One pass: at most max_terms + 1 rows ever reach the driver, so the
-        # bound is checked without a separate count.  Each term comes with
-        # Spark's own hash of it, the one lookups use to find its bucket.
-        rows = (
-            terms.select(F.col(key).alias("k"), value.cast("double").alias("v"), F.hash(F.col(key)).alias("h"))
-            .limit(max_terms + 1)
-            .collect()
-        )
+    def from_frame(cls, terms: DataFrame, key: str, value: Column) -> "BucketedTerms":
+        # Each term comes with Spark's own hash of it, the one lookups use to find its bucket.
+        rows = terms.select(F.col(key).alias("k"), value.cast("double").alias("v"), F.hash(F.col(key)).alias("h")).collect()
         n_terms = len(rows)
-        if n_terms > max_terms:
-            raise ValueError(f"more than {max_terms} terms exceed the embedding bound")
         buckets = _bucket_count(n_terms)
         payload = [{} for _ in range(buckets)]
         for row in rows:
@@ -114,7 +99,7 @@ class BucketedTerms:
         return F.from_json(F.lit(self._json), "array<map<string,double>>")
 
     def lookup_sql(self, word: str, table: str | None = None) -> str:
-        """SQL for :meth:`lookup` of the SQL expression ``word``.
+        """SQL for the value of the SQL expression ``word``, null when it is not a term.
 
         ``table`` names a column holding :meth:`column`; without it the table
         is written into the SQL text itself.
@@ -123,42 +108,26 @@ class BucketedTerms:
             table = f"from_json({sql_string(self._json)}, 'array<map<string,double>>')"
         return f"try_element_at(element_at({table}, pmod(hash({word}), {self.buckets}) + 1), {word})"
 
-    def lookup(self, word: Column) -> Column:
-        """Value of ``word``, or null when it is not a term."""
-        bucket = F.element_at(self.column(), _bucket_index(word, self.buckets))
-        return F.try_element_at(bucket, word)
-
 
 class SentimentLexicon:
     """Valences and modifier words, ready for row-local scoring."""
 
-    # Above this many terms the tables are not embedded in the plan.
-    DEFAULT_MAX_TERMS = 200_000
-
     def __init__(self, valences: BucketedTerms, modifiers: BucketedTerms):
         self.valences = valences
         self.modifiers = modifiers
 
     @classmethod
-    def from_frames(
-        cls,
-        lexicon: DataFrame,
-        modifiers: DataFrame,
-        max_terms: int = DEFAULT_MAX_TERMS,
-    ) -> "SentimentLexicon":
+    def from_frames(cls, lexicon: DataFrame, modifiers: DataFrame) -> "SentimentLexicon":
         """Build from a ``(term, mean_valence)`` and a ``(term, kind)`` table."""
         codes = F.when(F.col("kind") == "booster", MODIFIER_CODES["booster"])
         codes = codes.when(F.col("kind") == "dampener", MODIFIER_CODES["dampener"])
         codes = codes.when(F.col("kind") == "negator", MODIFIER_CODES["negator"])
         mods = modifiers.select("term", codes.alias("code")).filter(F.col("code").isNotNull())
         return cls(
-            BucketedTerms.from_frame(lexicon.select("term", "mean_valence"), "term", F.col("mean_valence"), max_terms),
-            BucketedTerms.from_frame(mods, "term", F.col("code"), max_terms),
+            BucketedTerms.from_frame(lexicon.select("term", "mean_valence"), "term", F.col("mean_valence")),
+            BucketedTerms.from_frame(mods, "term", F.col("code")),
         )
 
-    def valence(self, word: Column) -> Column:
-        return F.coalesce(self.valences.lookup(word), F.lit(0.0))
-
     def valence_sql(self, word: str, table: str | None = None) -> str:
         return f"coalesce({self.valences.lookup_sql(word, table)}, 0.0D)"
 
@@ -169,17 +138,6 @@ class SentimentLexicon:
             f" ELSE coalesce({self.modifiers.lookup_sql(word, table)}, 0.0D) END"
         )
 
-    def modifier(self, word: Column) -> Column:
-        return F.when(word.endswith(NEGATOR_SUFFIX), F.lit(float(MODIFIER_CODES["negator"]))).otherwise(
-            F.coalesce(self.modifiers.lookup(word), F.lit(0.0))
-        )
-
-
-def strip_word(token: Column) -> Column:
-    """The token without leading and trailing ``. , ! ? ' -``."""
-    chars = "[" + STRIP_CHARS.replace("-", r"\-") + "]"
-    return F.regexp_replace(token, f"^{chars}+|{chars}+$", "")
-
 
 def _strip_word_sql(token: str) -> str:
     chars = "[" + STRIP_CHARS.replace("-", r"\-") + "]"
@@ -208,6 +166,11 @@ def _negate_sql(v: str, code: str, rules: ScoringRules) -> str:
     return f"({v} * CASE WHEN {code} = {negator} THEN {_num(rules.negation_factor)} ELSE 1.0D END)"
 
 
+def _bind_sql(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is then computed once per row."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _adjusted_valences_sql(words: str, valences: str, modifiers: str, rules: ScoringRules) -> str:
     """Per token, its valence after the modifier, negation and ``but`` rules.
 
@@ -221,12 +184,12 @@ def _adjusted_valences_sql(words: str, valences: str, modifiers: str, rules: Sco
     m1, m2, m3 = (f"get({modifiers}, i - {k})" for k in (1, 2, 3))
     boosted = _modify_sql(_modify_sql(_modify_sql("v", m1, s1), m2, s2), m3, s3)
     negated = _negate_sql(_negate_sql(_negate_sql(boosted, m1, rules), m2, rules), m3, rules)
-    but_at = f"(array_position({words}, '{BUT_WORD}') - 1)"  # -1 when absent
     factor = (
-        f"CASE WHEN {but_at} < 0 THEN 1.0D WHEN i < {but_at} THEN {_num(rules.before_but)}"
-        f" WHEN i > {but_at} THEN {_num(rules.after_but)} ELSE 1.0D END"
+        f"CASE WHEN but_at < 0 THEN 1.0D WHEN i < but_at THEN {_num(rules.before_but)}"
+        f" WHEN i > but_at THEN {_num(rules.after_but)} ELSE 1.0D END"
     )
-    return f"transform({valences}, (v, i) -> CASE WHEN v = 0 THEN 0.0D ELSE {negated} * {factor} END)"
+    adjusted = f"transform({valences}, (v, i) -> CASE WHEN v = 0 THEN 0.0D ELSE {negated} * {factor} END)"
+    return _bind_sql("but_at", f"array_position({words}, '{BUT_WORD}') - 1", adjusted)  # -1 when absent
 
 
 def _count_char_sql(text: str, ch: str) -> str:
@@ -241,10 +204,10 @@ def _finish_sql(total: str, text: str, rules: ScoringRules) -> str:
         f"(CASE WHEN {marks} > 3 THEN {_num(rules.question_many)}"
         f" WHEN {marks} > 1 THEN {marks} * {_num(rules.question_step)} ELSE 0.0D END)"
     )
-    s = f"coalesce({total}, 0.0D)"
-    emphasised = f"(CASE WHEN {s} > 0 THEN {s} + ({bangs} + {quest}) WHEN {s} < 0 THEN {s} - ({bangs} + {quest}) ELSE 0.0D END)"
-    normalised = f"({emphasised} / sqrt({emphasised} * {emphasised} + {_num(rules.normaliser)}))"
-    return f"coalesce(round({normalised}, {rules.digits}), 0.0D)"
+    emphasised = f"CASE WHEN s > 0 THEN s + ({bangs} + {quest}) WHEN s < 0 THEN s - ({bangs} + {quest}) ELSE 0.0D END"
+    normalised = _bind_sql("e", emphasised, f"e / sqrt(e * e + {_num(rules.normaliser)})")
+    scored = _bind_sql("s", f"coalesce({total}, 0.0D)", normalised)
+    return f"coalesce(round({scored}, {rules.digits}), 0.0D)"
 
 
 def _score_sql(words: str, valences: str, modifiers: str, text: str, rules: ScoringRules) -> str:
@@ -297,71 +260,6 @@ def add_sentiment_score(
     return scored.drop("_words", "_lexv", "_lexm", "_vals", "_mods")
 
 
-def score_by_join(
-    df: DataFrame,
-    key: list[str],
-    text: str,
-    lexicon: DataFrame,
-    modifiers: DataFrame,
-    rules: ScoringRules = DEFAULT_RULES,
-) -> DataFrame:
-    """``key`` plus ``sentiment_score``, looking words up with a distributed join.
-
-    For lexicons too large to embed: tokens are exploded with their position,
-    joined to the term table (Spark chooses broadcast or shuffle by the
-    table's measured size), and regrouped per row.  The same rules as
-    :func:`sentiment_score` apply.  Batch only: regrouping is stateful.
-    """
-    codes = (
-        F.when(F.col("kind") == "booster", MODIFIER_CODES["booster"])
-        .when(F.col("kind") == "dampener", MODIFIER_CODES["dampener"])
-        .when(F.col("kind") == "negator", MODIFIER_CODES["negator"])
-    )
-    terms = (
-        lexicon.select(F.col("term").alias("w"), F.col("mean_valence").cast("double").alias("lv"), F.lit(None).cast("double").alias("lm"))
-        .unionByName(modifiers.select(F.col("term").alias("w"), F.lit(None).cast("double").alias("lv"), codes.cast("double").alias("lm")))
-        .groupBy("w")
-        .agg(F.max("lv").alias("lv"), F.max("lm").alias("lm"))
-    )
-    # A row id of our own: keys may repeat (a message sent twice) and must not
-    # merge two rows' tokens.  Each group is one row's tokens, so no group
-    # grows with the data.
-    base = df.select(*key, text).withColumn("_rid", F.monotonically_increasing_id())
-    toks = base.select(
-        "_rid", *key, text, F.posexplode_outer(F.transform(tokens(F.col(text)), strip_word)).alias("pos", "w")
-    )
-    looked = toks.join(terms, "w", "left").select(
-        "_rid",
-        *key,
-        text,
-        F.when(
-            F.col("pos").isNotNull(),
-            F.struct(
-                F.col("pos"),
-                F.col("w"),
-                F.coalesce("lv", F.lit(0.0)).alias("v"),
-                F.when(F.col("w").endswith(NEGATOR_SUFFIX), F.lit(float(MODIFIER_CODES["negator"])))
-                .otherwise(F.coalesce("lm", F.lit(0.0)))
-                .alias("m"),
-            ),
-        ).alias("f"),
-    )
-    per_row = looked.groupBy("_rid").agg(
-        *[F.first(k).alias(k) for k in key],
-        F.first(text).alias(text),
-        F.array_sort(F.collect_list("f")).alias("_t"),
-    )
-    arrays = per_row.select(
-        *key,
-        text,
-        F.transform("_t", lambda x: x["w"]).alias("_words"),
-        F.transform("_t", lambda x: x["v"]).alias("_vals"),
-        F.transform("_t", lambda x: x["m"]).alias("_mods"),
-    )
-    score = F.expr(_score_sql("_words", "_vals", "_mods", f"`{text}`", rules))
-    return arrays.select(*key, score.alias("sentiment_score"))
-
-
 def sentiment_label(score: Column | str, positive: float = 0.05, negative: float = -0.05) -> Column:
     """``positive`` at or above ``positive``, ``negative`` at or below ``negative``, else ``neutral``."""
     s = F.col(score) if isinstance(score, str) else score

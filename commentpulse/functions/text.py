@@ -77,9 +77,3 @@ def tokens(c: Column | str) -> Column:
     empty string; it is filtered out so that blank text has no tokens.
     """
     return F.filter(F.split(_col(c), " "), lambda t: F.length(t) > 0)
-
-
-def count_char(c: Column | str, ch: str) -> Column:
-    """How many times the single character ``ch`` occurs in the text."""
-    col = _col(c)
-    return F.length(col) - F.length(F.replace(col, F.lit(ch), F.lit("")))

@@ -92,10 +92,6 @@ def community_summary(scored: DataFrame, key: str = "subreddit") -> DataFrame:
     )
 
 
-def _hour_window(width: str) -> Column:
-    return F.window("event_time", width)
-
-
 def volume_trend(scored: DataFrame, width: str = "1 hour", slide: str | None = None, key: str = "subreddit") -> DataFrame:
     """``window_start, window_end, key, n, avg_score`` per event-time window and community.
 

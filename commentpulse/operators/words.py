@@ -20,6 +20,9 @@ STOP_WORDS = frozenset(
 )
 MIN_WORD_LENGTH = 4
 
+# More than the positions of any text: packs an offset and a position in one number.
+POSITIONS = 10**10
+
 
 def tokenize(scored: DataFrame, text: str = "content_clean", keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """``keep, pos, word``: one row per space-separated token, punctuation kept."""
@@ -36,19 +39,25 @@ def filter_stop_words(
     return tokens.filter((F.length("word") >= min_len) & ~F.col("word").isin(*sorted(stop_words)))
 
 
-def first_seen(order: list[str]) -> Column:
-    """Earliest ``order`` tuple of a group, compared lexicographically."""
-    return F.min(F.struct(*[F.col(c) for c in order]))
-
-
-def word_counts(tokens: DataFrame, order: list[str] = ARRIVAL_ORDER, by: tuple[str, ...] = ()) -> DataFrame:
+def word_counts(tokens: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``by, word, n, first``: occurrences of each word and its first appearance.
 
-    ``first`` is the least ``(order..., pos)`` among the word's occurrences.
+    ``first`` is the least ``(timestamp, partition, offset, pos)`` among the
+    word's occurrences.  Within a topic partition time rises with the offset,
+    so the least time, and the least offset and position packed in one number,
+    are those of the first occurrence there.  Such fixed-width values can be
+    aggregated by hashing; the tuples are compared only among the few rows
+    that remain for each word.
     """
-    return tokens.groupBy(*by, "word").agg(
+    per_partition = tokens.groupBy(*by, "word", "partition").agg(
         F.count(F.lit(1)).alias("n"),
-        first_seen([*order, "pos"]).alias("first"),
+        F.min("timestamp").alias("timestamp"),
+        F.min(F.col("offset").cast("decimal(38,0)") * POSITIONS + F.col("pos")).cast("decimal(38,0)").alias("place"),
+    )
+    offset = F.expr(f"place div {POSITIONS}").alias("offset")
+    pos = (F.col("place") % POSITIONS).cast("int").alias("pos")
+    return per_partition.groupBy(*by, "word").agg(
+        F.sum("n").alias("n"), F.min(F.struct("timestamp", "partition", offset, pos)).alias("first")
     )
 
 

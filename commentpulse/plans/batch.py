@@ -137,7 +137,7 @@ def _kept_tokens(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] =
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each kept word and where it first appeared."""
-    counts = words.word_counts(_kept_tokens(spark, tables_dir), ARRIVAL_ORDER)
+    counts = words.word_counts(_kept_tokens(spark, tables_dir))
     return counts.select(
         "word",
         "n",
@@ -148,12 +148,12 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return words.top_words(words.word_counts(_kept_tokens(spark, tables_dir), ARRIVAL_ORDER), 10)
+    return words.top_words(words.word_counts(_kept_tokens(spark, tables_dir)), 10)
 
 
 def top_words_per_community(spark: SparkSession, tables_dir: str) -> DataFrame:
     toks = _kept_tokens(spark, tables_dir, ("subreddit",)).filter(F.col("subreddit").isNotNull())
-    counts = words.word_counts(toks, ARRIVAL_ORDER, by=("subreddit",))
+    counts = words.word_counts(toks, by=("subreddit",))
     return words.top_words(counts, 10, by=("subreddit",))
 
 
@@ -214,11 +214,6 @@ def latest_sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataF
     return metrics.sentiment_distribution(labelled)
 
 
-def latest_dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dashboard metrics over the 3,000 latest scored rows."""
-    return window.dashboard_metrics(_latest_with_time(spark, tables_dir))
-
-
 def archive_report(archive: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Dashboard metrics over archived rows with ``start <= event_time < end``.
 
@@ -227,7 +222,8 @@ def archive_report(archive: DataFrame, start: datetime, end: datetime) -> DataFr
     """
     in_range = archive.filter((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
     if "event_date" in archive.columns:
-        days = (F.col("event_date") >= F.lit(start.date())) & (F.col("event_date") <= F.lit(end.date()))
+        first, last = (time.astimezone(timezone.utc).date() for time in (start, end))
+        days = F.col("event_date").between(F.lit(first), F.lit(last))
         in_range = in_range.filter(days)
     return window.dashboard_metrics(in_range)
 

@@ -66,8 +66,14 @@ def topic_rows(messages: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataF
 
 def publish_records(records: DataFrame, topic: str, times: int = 1, partitions: int = TOPIC_PARTITIONS) -> None:
     """Publish every kept record (each ``times`` times) as a raw message to ``topic``."""
-    source = ingest.replicate(records, times) if times > 1 else records
-    topics.publish(topic_rows(raw_messages(source), partitions), topic)
+    messages = raw_messages(records)
+    if times > 1:
+        # Numbered once; a copy's position follows from its record's, so copies are never joined or shuffled.
+        n_kept = kept_messages(records).count()
+        position = F.col("copy").cast("bigint") * n_kept + F.col("position")
+        messages = ingest.replicate(messages, times).withColumn("position", position)
+        messages = messages.withColumn("comment_id", F.concat(F.lit("m_"), F.col("position")))
+    topics.publish(topic_rows(messages, partitions), topic)
 
 
 def ingest_csv(spark: SparkSession, csv_path: str, topic: str, times: int = 1) -> None:

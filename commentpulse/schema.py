@@ -51,8 +51,6 @@ SCORED_SCHEMA = StructType(
     list(RAW_SCHEMA.fields) + [StructField(n, t, True) for n, t in DERIVED_FIELDS]
 )
 
-# Columns of a topic as Spark's Kafka source exposes them (the subset we use).
-TOPIC_COLUMNS = ["partition", "offset", "timestamp", "value"]
 
 # Arrival order of a message on a topic: broker time, then partition, then offset.
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]

@@ -22,9 +22,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Above this many input files the per-file start table is joined, not broadcast.
-MAX_BROADCAST_FILES = 100_000
-
 
 def read_comment_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file_name, record_no`` and the header's columns of every record.
@@ -33,20 +30,19 @@ def read_comment_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     0-based position in that file.  A file with multi-line fields cannot be
     split, so Spark reads each file sequentially inside one task: an id taken
     right at the scan rises by one per record within a file, and the record
-    number is that id minus the file's first id.  The first ids form a table
-    with one row per file, which is broadcast when the file count allows.
+    number is that id minus the file's first id.  Files of the same name in
+    different folders are numbered apart.
     """
     raw = spark.read.options(**CSV_OPTIONS).csv(path)
     fields = raw.columns
     tagged = raw.select(
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_rid"),
         *fields,
     )
-    firsts = tagged.groupBy("file_name").agg(F.min("_rid").alias("_first"))
-    if len(raw.inputFiles()) <= MAX_BROADCAST_FILES:
-        firsts = F.broadcast(firsts)
-    numbered = tagged.join(firsts, "file_name")
+    firsts = tagged.groupBy("_path").agg(F.min("_rid").alias("_first"))
+    numbered = tagged.join(firsts, "_path")
     return numbered.select("file_name", (F.col("_rid") - F.col("_first")).alias("record_no"), *fields)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType, TimestampType
@@ -117,8 +117,8 @@ def _with_order_headers(rows: DataFrame) -> DataFrame:
     """``value`` plus headers naming the raw message each feed message came from."""
     headers = F.array(
         *[
-            F.struct(F.lit(h).alias("key"), F.col(c).cast("string").cast("binary").alias("value"))
-            for h, c in zip(ORDER_HEADERS, ("partition", "offset", "timestamp"))
+            F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+            for name, value in zip(ORDER_HEADERS, (F.col("partition"), F.col("offset"), F.unix_micros("timestamp")))
         ]
     )
     return rows.select("value", headers.alias("headers"))
@@ -169,14 +169,23 @@ def read_feed_stream(
     )
     if max_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-    raw = reader.load()
+    return order_from_headers(reader.load())
 
-    def header(h: str):
-        return F.filter("headers", lambda x: x["key"] == F.lit(h))[0]["value"].cast("string")
 
-    return raw.select(
-        header("raw_partition").cast("int").alias("partition"),
-        header("raw_offset").cast("long").alias("offset"),
-        header("raw_timestamp").cast("timestamp").alias("timestamp"),
+def order_from_headers(messages: DataFrame) -> DataFrame:
+    """``partition, offset, timestamp`` from a message's headers, and its ``value``.
+
+    A message without such a header, from another producer, gets null there.
+    """
+
+    def header(name: str) -> Column:
+        found = F.get(F.filter("headers", lambda header: header["key"] == F.lit(name)), F.lit(0))
+        return found["value"].cast("string").try_cast("bigint")
+
+    partition, offset, micros = map(header, ORDER_HEADERS)
+    return messages.select(
+        partition.cast("int").alias("partition"),
+        offset.alias("offset"),
+        F.timestamp_micros(micros).alias("timestamp"),
         "value",
     )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from commentpulse.operators import metrics
 
 # How long after an hour ends its window stays open for late comments.
-DEFAULT_LATENESS = "2 hours"
+DEFAULT_LATENESS = "2 days"
 
 
 def community_means(scored: DataFrame) -> DataFrame:

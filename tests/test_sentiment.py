@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from commentpulse.functions.sentiment import (
     SentimentLexicon,
     add_sentiment_score,
-    score_by_join,
     sentiment_label,
     sentiment_score,
     type_weight,
@@ -67,18 +66,6 @@ def test_single_expression_equals_staged(spark, lexicon):
     assert a == b
 
 
-def test_join_scorer_equals_embedded(spark, lexicon, lexicon_frames):
-    df = _texts(spark)
-    embedded = {r["i"]: r["sentiment_score"] for r in add_sentiment_score(df, lexicon).collect()}
-    joined = {r["i"]: r["sentiment_score"] for r in score_by_join(df, ["i"], "content_clean", *lexicon_frames).collect()}
-    assert joined == embedded
-
-
-def test_embedding_bound_is_checked(spark, lexicon_frames):
-    with pytest.raises(ValueError):
-        SentimentLexicon.from_frames(*lexicon_frames, max_terms=3)
-
-
 def test_labels_and_weights(spark):
     df = spark.createDataFrame(
         [(0.05, "comment"), (-0.05, "Comment"), (0.0499, "post"), (-0.0499, None), (None, "comment ")],
