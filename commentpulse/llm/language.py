@@ -12,6 +12,7 @@ model is bounded by ``Bounds``; it is the only thing that reaches the driver.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from commentpulse.llm.texts import documents, struct_of_text
+from commentpulse.sources import workdir
 
 LETTERS = regex.compile(r"\p{L}+")
 LONGEST = 4
@@ -68,6 +70,9 @@ def train(
     drawn = rows.filter(F.pmod("draw", F.lit(1 << 20)) < int(share * (1 << 20)))
     words = struct_of_text(F.col("text"), "words array<struct<word: string, n: bigint>>", count_words)["words"]
     counted = drawn.select("lang", F.explode(words).alias("w")).groupBy("lang", "w.word").agg(F.sum("w.n").alias("n"))
+    path = os.path.join(workdir.run_dir(labelled.sparkSession, "language-words"), "counted")
+    counted.write.parquet(path)
+    counted = labelled.sparkSession.read.parquet(path)
 
     # n-grams come from the counted words, each with a mark for its start and end.
     pieces = " union all ".join(
@@ -95,7 +100,7 @@ def to_model(rows: list) -> Model:
     entries = {}
     for (size, entry), found in counts.items():
         shares = [(found.get(lang, 0) + 0.5) / (totals.get((lang, size), 0) + 1) for lang in languages]
-        entries[("g" if size else "w") + entry] = tuple(np.log(shares))
+        entries[("g" if size else "w") + entry] = tuple(np.log(shares).tolist())
     return Model(languages, entries)
 
 
