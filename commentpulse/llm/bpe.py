@@ -14,6 +14,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -26,17 +27,14 @@ from commentpulse.llm.texts import documents, struct_of_text
 #: How the vocabulary's texts are cut into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: White space as the pattern sees it, which leaves out four separators that Python counts in.
-SPACE, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-#: No pre-token has white space after another character.  So each word, with the
-#: white space ahead of it, can be cut into pre-tokens alone.
-WORD = re.compile(f"{SPACE}*{OTHER}+|{SPACE}+")
-WORD_END = re.compile(f"(?<={OTHER})(?={SPACE})")
+#: No pre-token has white space after another character, so a text can be cut where
+#: a word ends.  White space is what the pattern takes for it, which leaves out four
+#: separators that Python counts in.
+WORD_END = re.compile(r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])")
 SECTION = 1 << 20
 
-#: Words and pre-tokens whose ids a task remembers before it starts anew.  Pre-tokens cost more to merge anew.
-WORDS = 200_000
-PIECES = 1_000_000
+#: Pre-tokens whose ids a Python worker remembers before it starts anew.
+PIECES = 500_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -141,19 +139,21 @@ def sections(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+@lru_cache(maxsize=1)
 def encoder(content: bytes) -> Callable[[bytes], tuple]:
+    """Packed ids of a text.  A worker's later tasks find the pre-tokens that earlier ones merged."""
     ranks = read_ranks(content)
     pieces = regex.compile(PATTERN)
     of_piece = Remembered(lambda piece: packed(merge(piece.encode(), ranks)), PIECES)
-    of_word = Remembered(lambda word: b"".join(map(of_piece.__getitem__, pieces.findall(word))), WORDS)
 
     def of_text(text: bytes) -> tuple:
         parts = sections(text.decode("utf-8", "replace"))
-        return (b"".join(b"".join(map(of_word.__getitem__, WORD.findall(part))) for part in parts),)
+        return (b"".join(b"".join(map(of_piece.__getitem__, pieces.findall(part))) for part in parts),)
 
     return of_text
 
 
+@lru_cache(maxsize=1)
 def decoder(content: bytes) -> Callable[[bytes], tuple]:
     tokens = {rank: token for token, rank in read_ranks(content).items()}
     return lambda ids: (b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())),)
