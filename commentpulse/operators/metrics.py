@@ -27,6 +27,11 @@ def exact_mean(c: Column | str, units: int = SCORE_UNITS) -> Column:
     return F.when(n > 0, total / (n * F.lit(float(units))))
 
 
+def score_units(score: str = "sentiment_score") -> Column:
+    """A score in whole ten-thousandths, which add up exactly."""
+    return F.round(F.col(score) * F.lit(SCORE_UNITS)).cast("long")
+
+
 def global_mean(scored: DataFrame, score: str = "sentiment_score") -> DataFrame:
     """``avg_score`` over all rows; no row when there are none."""
     return (
@@ -145,6 +150,62 @@ def daily_top_communities(scored: DataFrame, k: int = 5, key: str = "subreddit")
     return pos.select(*cols).unionByName(neg.select(*cols))
 
 
+def community_shifts(scored: DataFrame, key: str = "subreddit") -> DataFrame:
+    """Each community's mean per UTC day against its previous day with rows.
+
+    ``z`` is the change in standard errors (two-sample, unequal variances),
+    null where either day has one row or neither day's scores vary.  Sums of
+    squares are exact decimals, so equal scores have a variance of exactly 0.
+    """
+    units = score_units()
+    daily = (
+        scored.filter(F.col(key).isNotNull())
+        .groupBy(key, utc_day("event_time").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(units).alias("total"), F.sum(units * units).alias("squares"))
+    )
+    n, total, squares = (F.col(c).cast("decimal(19,0)") for c in ("n", "total", "squares"))
+    spread = (n * squares - total * total).cast("double") / (F.lit(float(SCORE_UNITS)) * SCORE_UNITS)
+    size = F.col("n").cast("double")
+    means = daily.select(
+        key,
+        "day",
+        "n",
+        (F.col("total") / (F.col("n") * F.lit(float(SCORE_UNITS)))).alias("avg_score"),
+        # The squared standard error of the mean: sample variance / n.
+        F.when(F.col("n") > 1, spread / (size * size * (size - 1))).alias("error"),
+    )
+    days = Window.partitionBy(key).orderBy("day")
+    pairs = means.select(
+        "*", *[F.lag(c).over(days).alias(f"previous_{c}") for c in ("day", "avg_score", "error")]
+    ).filter(F.col("previous_day").isNotNull())
+    error = F.col("error") + F.col("previous_error")
+    z = F.when(error > 0, (F.col("avg_score") - F.col("previous_avg_score")) / F.sqrt(error))
+    return pairs.select(key, "day", "n", "avg_score", "previous_day", "previous_avg_score", F.round(z, 4).alias("z"))
+
+
+def vote(score: Column | str) -> Column:
+    """A vote score given as text: a finite decimal number, spaces around it ignored; else null."""
+    text = F.trim(F.col(score) if isinstance(score, str) else score)
+    number = F.when(text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
+def votes_by_sentiment(records: DataFrame, key: str = "subreddit", label: str = "sentiment_label") -> DataFrame:
+    """Votes and share of controversial records per community and label."""
+    judged = F.count_if(F.col("controversiality").isin("0", "1"))
+    return (
+        records.withColumn("vote", vote("score"))
+        .groupBy(key, label)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count("vote").alias("n_voted"),
+            F.avg("vote").alias("avg_votes"),
+            F.median("vote").alias("median_votes"),
+            F.when(judged > 0, F.count_if(F.col("controversiality") == "1") / judged).alias("controversial_share"),
+        )
+    )
+
+
 def thread_sentiment(scored: DataFrame, thread: str = "link_id", key: str = "subreddit") -> DataFrame:
     """Per thread: its communities, volume, mean score and first and last event time."""
     return (

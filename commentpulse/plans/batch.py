@@ -177,6 +177,11 @@ def daily_top_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.daily_top_communities(scored_messages(spark, tables_dir, ()), 5)
 
 
+def community_sentiment_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When a community's mood moves: its mean each day against its previous active day."""
+    return metrics.community_shifts(scored_messages(spark, tables_dir, ()))
+
+
 def thread_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.thread_sentiment(scored_messages(spark, tables_dir, ()))
 

@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentpulse.functions.sentiment import SentimentLexicon
+from commentpulse.functions.sentiment import SentimentLexicon, add_sentiment_score, sentiment_label
 from commentpulse.operators import enrich as enrich_ops
-from commentpulse.operators import ingest
+from commentpulse.operators import ingest, metrics
 from commentpulse.schema import DUMP_FIELDS, RAW_FIELDS, SCORED_FIELDS
 from commentpulse.sources import csvfiles, tables, topics, workdir
 
@@ -134,6 +134,15 @@ def write_comment_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csvfiles.read_comment_csv(spark, out).select(*DUMP_FIELDS)
 
 
+def votes_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each community votes on positive, negative and neutral comments of the dump."""
+    lexicon = SentimentLexicon.from_frames(tables.lexicon(spark, tables_dir), tables.modifiers(spark, tables_dir))
+    kept = ingest.drop_blank_deleted(ingest.map_comments(tables.dump_rows(spark, tables_dir), ("controversiality", "score")))
+    cleaned = enrich_ops.drop_empty_clean(enrich_ops.add_clean_text(kept))
+    labelled = add_sentiment_score(cleaned, lexicon).withColumn("sentiment_label", sentiment_label("sentiment_score"))
+    return metrics.votes_by_sentiment(labelled)
+
+
 # --- the same reports stated in SQL over dump_rows, for checking ---------------
 
 # A body is usable when it is not null, holds a character outside Unicode

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from commentpulse.operators import metrics
+from commentpulse.streaming.versions import Versions
 
 # How long after an hour ends its window stays open for late comments.
 DEFAULT_LATENESS = "2 days"
@@ -27,30 +28,24 @@ def community_means(scored: DataFrame) -> DataFrame:
     )
 
 
-class OverwriteTable:
-    """``foreachBatch`` function replacing a Parquet table with each batch's complete result.
+def result_writer(result: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
+    """Write the complete ``result`` after every batch as a new version of ``table``.
 
-    A replayed batch writes the same complete result again, so the table is
-    always the result after the latest committed batch.
+    A replayed batch writes its version again, so the newest one is always
+    the result after the latest committed batch.
     """
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.path)
-
-
-def community_means_writer(scored: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
-    """Keep ``table`` equal to the complete per-community means after every batch."""
     return (
-        community_means(scored)
-        .writeStream.outputMode("complete")
-        .foreachBatch(OverwriteTable(table))
+        result.writeStream.outputMode("complete")
+        .foreachBatch(Versions(table).write)
         .option("checkpointLocation", checkpoint)
     )
 
 
+def community_means_writer(scored: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
+    """Keep the newest version of ``table`` equal to the per-community means of all batches."""
+    return result_writer(community_means(scored), table, checkpoint)
+
+
 def volume_trend(scored: DataFrame, lateness: str = DEFAULT_LATENESS, width: str = "1 hour") -> DataFrame:
     """Per community and hourly event-time window: volume and mean score.
 

@@ -12,52 +12,23 @@ merges into the newest complete version *older* than itself, so replaying a
 batch after a failure rewrites the same version with the same rows, and a
 restart with no new input leaves the window as it was.  With a snapshot
 folder set, each batch also writes the dashboard metrics over its window as
-a version of their own, once the window holds ``min_rows`` rows.
+a version of their own, once the window holds ``min_rows`` rows.  Only the
+last few versions are kept.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from commentpulse.operators import window
 from commentpulse.schema import ARRIVAL_ORDER
+from commentpulse.streaming.versions import Versions, read_latest_version, version_path
 
 STATE_COLUMNS = ["timestamp", *window.WINDOW_COLUMNS]
 SNAPSHOT_TRIGGER = "2 seconds"
 WINDOW_SCHEMA = "partition int, offset bigint, subreddit string, sentiment_score double, content_clean string"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def version_path(root: str, version: int) -> str:
-    return os.path.join(root, f"v={version:012d}")
-
-
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write finished (their ``_SUCCESS`` marker exists)."""
-    jvm, hroot, fs = _fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    found = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
-def read_latest_version(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
-    """The newest complete version under ``root`` (older than ``below`` if given)."""
-    versions = [v for v in complete_versions(spark, root) if below is None or v < below]
-    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
-
-
 class LatestWindow:
     """``foreachBatch`` function keeping the ``n`` latest rows in ``state``."""
 
@@ -75,6 +46,8 @@ class LatestWindow:
         self.order = order
         self.columns = columns
         self.snapshots = snapshots
+        self.windows = Versions(state)
+        self.reports = Versions(snapshots) if snapshots else None
         self.min_rows = min_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,13 +56,12 @@ class LatestWindow:
         prior = read_latest_version(spark, self.state, below=batch_id)
         if prior is not None:
             rows = prior.select(*self.columns).unionByName(rows)
-        window.latest_rows(rows, self.n, self.order).write.mode("overwrite").parquet(version_path(self.state, batch_id))
-        if self.snapshots is not None:
+        self.windows.write(window.latest_rows(rows, self.n, self.order), batch_id)
+        if self.reports is not None:
             saved = spark.read.parquet(version_path(self.state, batch_id))
             # The window holds at most n rows: counting it is cheap.
             if saved.count() >= self.min_rows:
-                metrics = window.dashboard_metrics(saved, self.min_rows, order=self.order)
-                metrics.write.mode("overwrite").parquet(version_path(self.snapshots, batch_id))
+                self.reports.write(window.dashboard_metrics(saved, self.min_rows, order=self.order), batch_id)
 
 
 def window_writer(rows: DataFrame, keeper: LatestWindow, checkpoint: str, every: str | None = None):

@@ -97,3 +97,23 @@ def test_job_ends_when_a_sink_had_failed_before(spark, scratch):
     with pytest.raises(RuntimeError):
         consumer.run_until_any_stops([running, failing])
     assert not running.isActive
+
+
+def test_shifts_between_active_days(spark):
+    days = {1: [0.1, 0.3], 3: [0.5, 0.7, 0.9], 4: [0.2], 6: [0.4, 0.4], 7: [0.4, 0.4]}
+    rows = [("a", START + timedelta(days=day), score) for day, scores in days.items() for score in scores]
+    rows.append((None, START, 0.1))
+    scored = spark.createDataFrame(rows, "subreddit string, event_time timestamp, sentiment_score double")
+    found = metrics.community_shifts(scored).orderBy("day").collect()
+    assert [(row.day.day, row.previous_day.day, row.n) for row in found] == [(6, 4, 3), (7, 6, 1), (9, 7, 2), (10, 9, 2)]
+    # (0.7 - 0.2) / sqrt(0.04 / 3 + 0.02 / 2)
+    assert [row.z for row in found] == [3.2733, None, None, None]
+
+
+def test_votes(spark):
+    texts = [" 7", "1e3", "-.5", "NaN", "", None, "1e999", "7 up", "Infinity", "3."]
+    rows = [("", "neutral", text, flag) for text, flag in zip(texts, "01" + 8 * "x")]
+    rows.append(("b", "neutral", None, None))
+    records = spark.createDataFrame(rows, "subreddit string, sentiment_label string, score string, controversiality string")
+    found = {row.subreddit: tuple(row)[2:] for row in metrics.votes_by_sentiment(records).collect()}
+    assert found == {"": (10, 4, 252.375, 5.0, 0.5), "b": (1, 0, None, None, None)}

@@ -2,16 +2,18 @@
 
 import os
 from collections import Counter
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from commentpulse.operators import enrich as enrich_ops
 from commentpulse.operators import metrics, window
-from commentpulse.plans import batch, streams
+from commentpulse.plans import batch, maintenance, streams
 from commentpulse.schema import ARRIVAL_ORDER, SCORED_FIELDS
 from commentpulse.sources import tables, topics
-from commentpulse.streaming import aggregates, consumer
+from commentpulse.streaming import aggregates, consumer, serving
 from commentpulse.streaming import latest_window as lw
+from commentpulse.streaming.versions import Versions, complete_versions, read_latest_version, read_version
 
 COMPARED = [c for c in SCORED_FIELDS if c != "processed_at"]
 
@@ -110,7 +112,7 @@ def test_community_means_survive_restart(spark, small_tables, scratch):
     _add_file(srcs[1], topic)
     _add_file(srcs[2], topic)
     run()
-    got = spark.read.parquet(table)
+    got = read_latest_version(spark, table)
     scored = enrich_ops.enrich(topics.read_topic(spark, topic), lex)
     expected = metrics.community_mean(scored)
     assert _multiset(got, ["subreddit", "avg_score"]) == _multiset(expected, ["subreddit", "avg_score"])
@@ -125,3 +127,49 @@ def test_volume_trend_windows_are_hourly(spark, small_tables):
         assert (r.window_end - r.window_start).total_seconds() == 3600
         assert r.window_start.minute == 0 and r.window_start.second == 0
         assert r.n >= 1
+
+
+def test_only_the_last_versions_stay(spark, scratch):
+    kept = Versions(os.path.join(scratch, "table"), kept=3)
+    for number in range(6):
+        kept.write(spark.range(number), number)
+    kept.write(spark.range(5), 5)
+    assert complete_versions(spark, kept.root) == [3, 4, 5]
+    assert read_latest_version(spark, kept.root).count() == 5
+
+
+def test_boundary_moves_no_comment(spark, small_tables, scratch):
+    scored = batch.scored_messages(spark, small_tables)
+    folder = os.path.join(scratch, "feed")
+    scored.write.parquet(folder)
+    scored.limit(20).write.mode("append").parquet(folder)  # delivered again
+    totals = []
+    for day in (1, 8, 20):
+        boundary = datetime(2026, 4, day, tzinfo=timezone.utc)
+        feed = spark.readStream.schema(scored.schema).parquet(folder)
+        table = os.path.join(scratch, f"live-{day}")
+        live = serving.live_view_writer(feed, boundary, table, f"{table}-checkpoint")
+        live.trigger(availableNow=True).start().awaitTermination()
+        merged = serving.merged_totals(serving.batch_view(scored, boundary), read_version(spark, table, serving.TOTALS_SCHEMA))
+        totals.append({row.subreddit: (row.n_batch + row.n_live, row.avg_score) for row in merged.collect()})
+    assert totals[0] == totals[1] == totals[2]
+    assert {name: mean for name, (_, mean) in totals[0].items()} == dict(metrics.community_mean(scored).collect())
+
+
+def test_compaction_keeps_every_message_once(spark, small_tables, scratch):
+    scored = batch.scored_messages(spark, small_tables).select(*SCORED_FIELDS)
+    once, twice = (os.path.join(scratch, name) for name in ("once", "twice"))
+    maintenance.compact_archive(scored.unionByName(scored), once)
+    maintenance.compact_archive(maintenance.read_compacted(spark, once), twice)
+    rows = _multiset(maintenance.read_compacted(spark, once))
+    assert rows == Counter(set(_multiset(scored)))
+    assert rows == _multiset(maintenance.read_compacted(spark, twice))
+
+
+def test_two_speeds_match_batch(spark, small_tables):
+    found = streams.two_speed_dashboard(spark, small_tables).collect()
+    whole = {(r.window_start, r.subreddit): (r.n, r.avg_score) for r in batch.community_volume_trend(spark, small_tables).collect()}
+    trend = [r for r in found if r.tier == "trend"]
+    assert trend and all(whole[r.window_start, r.name] == (r.n, r.value) for r in trend)
+    mean = next(r.value for r in found if r.metric == "global_avg")
+    assert mean == batch.global_mean_sentiment(spark, small_tables).first()[0]
