@@ -16,9 +16,11 @@ little-endian.  Parts and blocks are numbered in document order.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +42,12 @@ BLOCK_TOKENS = 1 << 20
 LOW = np.uint64(1 << 31)
 HALF = np.uint64(32)
 
-#: Words whose ids a task remembers before it starts anew.
+#: Words whose ids a Python worker remembers before it starts anew.
 REMEMBERED = 1_000_000
 
+#: ASCII marks that may end a word.  The apostrophe is left out, as the tokenizer keeps it with some letters.
+CLOSING_MARKS = string.punctuation.replace("'", "")
+
 BLOCKS = (
     "part int, block int, doc_ids binary, lengths binary, n_tokens bigint, lanes int, payload binary, marks binary, "
     "crc32 bigint"
@@ -125,15 +130,27 @@ class Coder:
 
 
 class WordIds(dict):
-    """Packed token ids of words, computed when first asked for."""
+    """Packed token ids of words, computed when first asked for.
+
+    The tokenizer lower-cases and always cuts between a letter or digit and a
+    mark after it.  So an ASCII word is looked up in lower case, and a word's
+    closing marks apart from it, which leaves far fewer words to tokenize.
+    """
 
     def __init__(self, tokenizer: Tokenizer, kind: str) -> None:
         super().__init__()
         self.tokenizer, self.kind = tokenizer, kind
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        packed = np.array(ids, self.kind).tobytes()
+        text = (word.lower() if word.isascii() else word).decode("utf-8", "replace")
+        core = text.rstrip(CLOSING_MARKS)
+        # In lower case, the dotted capital I ends in a combining mark, which joins the marks after it.
+        if core != text and core[-1:].isalnum() and core[-1] != "\u0130":
+            packed = self[core.encode()] + self[text[len(core) :].encode()]
+        elif word.isascii() and text.encode() != word:
+            packed = self[text.encode()]
+        else:
+            packed = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         if len(word) < 100:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -141,8 +158,12 @@ class WordIds(dict):
         return packed
 
 
+@lru_cache(maxsize=1)
 def tokenizer_worker(definition: str, end_id: int, kind: str) -> Callable[[bytes], tuple]:
-    of_word = WordIds(Tokenizer.from_str(definition), kind)
+    """Packed ids of a text.  A worker's later tasks find the words that earlier ones tokenized."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True  # the name of a special token in a text is ordinary text
+    of_word = WordIds(tokenizer, kind)
     end = np.array([end_id], kind).tobytes()
     return lambda text: (b"".join(map(of_word.__getitem__, text.split())) + end,)
 
@@ -155,9 +176,9 @@ def id_kind(definition: str) -> str:
 def tokenize(text: Column, definition: str, end_id: int) -> Column:
     """Token ids of each text and the end id, packed as :func:`id_kind` says.
 
-    For tokenizers that drop white space and never join words across it, as
-    the word-level BPE vocabulary here: each word's ids are then the same
-    alone as within the text, and a word is tokenized once per task.
+    For tokenizers that drop white space and case and cut words as
+    :class:`WordIds` says, as the word-level BPE vocabulary here: each word's
+    ids are then the same alone as within the text.
     """
     return struct_of_text(text, "ids binary", tokenizer_worker, definition, end_id, id_kind(definition))["ids"]
 
