@@ -140,6 +140,27 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer, kind: str) -> None:
         super().__init__()
         self.tokenizer, self.kind = tokenizer, kind
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[token for name, token in vocabulary.items() if name.endswith("</w>")]] = True
+
+    def learn(self, words: set[bytes]) -> None:
+        """Tokenize the words of letters among ``words`` together, which takes half the time of one by one.
+
+        Each such word gives at least one token that ends a word.  If there are
+        as many of these as words, they show where each word's ids stop;
+        otherwise the words are left to be tokenized alone.
+        """
+        texts = {(w.lower() if w.isascii() else w).decode("utf-8", "replace").rstrip(CLOSING_MARKS) for w in words}
+        new = [text for text in texts if text.isalpha() and len(text) < 100 and text.encode() not in self]
+        if not new:
+            return
+        [encoding] = self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)
+        ids = np.array(encoding.ids, self.kind)
+        stops = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
+        if len(stops) == len(new):
+            packed = ids.tobytes()
+            self.update((text.encode(), packed[a:b]) for text, a, b in zip(new, [0, *stops], stops))
 
     def __missing__(self, word: bytes) -> bytes:
         text = (word.lower() if word.isascii() else word).decode("utf-8", "replace")
@@ -165,7 +186,16 @@ def tokenizer_worker(definition: str, end_id: int, kind: str) -> Callable[[bytes
     tokenizer.encode_special_tokens = True  # the name of a special token in a text is ordinary text
     of_word = WordIds(tokenizer, kind)
     end = np.array([end_id], kind).tobytes()
-    return lambda text: (b"".join(map(of_word.__getitem__, text.split())) + end,)
+
+    def of_text(text: bytes) -> tuple:
+        words = text.split()
+        ids = list(map(of_word.get, words))
+        if None in ids:
+            of_word.learn({word for word, known in zip(words, ids) if known is None})
+            ids = map(of_word.__getitem__, words)
+        return (b"".join(ids) + end,)
+
+    return of_text
 
 
 def id_kind(definition: str) -> str:
@@ -186,15 +216,24 @@ def tokenize(text: Column, definition: str, end_id: int) -> Column:
 def token_counts(encoded: DataFrame, kind: str) -> DataFrame:
     """How often each token id occurs, added up within tasks first."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """Ids of many documents at a time, about a million or one document's."""
+        held, size = [], 0
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), kind))
-                longer = np.zeros(max(len(found), len(counts)), np.int64)
-                longer[: len(counts)] = counts
-                longer[: len(found)] += found
-                counts = longer
+                held.append(ids.as_py())
+                size += len(held[-1])
+                if size >= 1 << 21:
+                    yield np.frombuffer(b"".join(held), kind)
+                    held, size = [], 0
+        yield np.frombuffer(b"".join(held), kind)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for ids in spans(batches):
+            found = np.bincount(ids, minlength=len(counts))
+            found[: len(counts)] += counts
+            counts = found
         tokens = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int64()), pa.array(counts[tokens])], ["token", "n"])
 
