@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import string
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from commentpulse.llm.sums import running_sum
 from commentpulse.llm.texts import documents, struct_of_text
@@ -133,45 +135,33 @@ class WordIds(dict):
     """Packed token ids of words, computed when first asked for.
 
     The tokenizer lower-cases and always cuts between a letter or digit and a
-    mark after it.  So an ASCII word is looked up in lower case, and a word's
-    closing marks apart from it, which leaves far fewer words to tokenize.
+    mark after it.  So a word's closing marks are looked up apart from it,
+    which leaves far fewer words to tokenize.  A word of Latin letters is one
+    piece to the tokenizer and is the same when composed, so the merge model
+    takes it directly, in the alphabet that stands for its bytes.
     """
 
     def __init__(self, tokenizer: Tokenizer, kind: str) -> None:
         super().__init__()
-        self.tokenizer, self.kind = tokenizer, kind
-        vocabulary = tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[token for name, token in vocabulary.items() if name.endswith("</w>")]] = True
-
-    def learn(self, words: set[bytes]) -> None:
-        """Tokenize the words of letters among ``words`` together, which takes half the time of one by one.
-
-        Each such word gives at least one token that ends a word.  If there are
-        as many of these as words, they show where each word's ids stop;
-        otherwise the words are left to be tokenized alone.
-        """
-        texts = {(w.lower() if w.isascii() else w).decode("utf-8", "replace").rstrip(CLOSING_MARKS) for w in words}
-        new = [text for text in texts if text.isalpha() and len(text) < 100 and text.encode() not in self]
-        if not new:
-            return
-        [encoding] = self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)
-        ids = np.array(encoding.ids, self.kind)
-        stops = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
-        if len(stops) == len(new):
-            packed = ids.tobytes()
-            self.update((text.encode(), packed[a:b]) for text, a, b in zip(new, [0, *stops], stops))
+        self.tokenizer, self.merges, self.kind = tokenizer, tokenizer.model, np.dtype(kind).char
+        alphabet = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.stand_ins = {i: alphabet.pre_tokenize_str(chr(i))[0][0] for i in range(128, 256)}
 
     def __missing__(self, word: bytes) -> bytes:
-        text = (word.lower() if word.isascii() else word).decode("utf-8", "replace")
+        text = word.decode("utf-8", "replace")
         core = text.rstrip(CLOSING_MARKS)
         # In lower case, the dotted capital I ends in a combining mark, which joins the marks after it.
         if core != text and core[-1:].isalnum() and core[-1] != "\u0130":
             packed = self[core.encode()] + self[text[len(core) :].encode()]
-        elif word.isascii() and text.encode() != word:
-            packed = self[text.encode()]
+        elif text.isalpha() and max(text) < "\u0100":
+            lower = text.lower()
+            if lower != text:
+                packed = self[lower.encode()]
+            else:
+                tokens = self.merges.tokenize(text.translate(self.stand_ins))
+                packed = array(self.kind, [token.id for token in tokens]).tobytes()
         else:
-            packed = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+            packed = array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(word) < 100:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -188,12 +178,7 @@ def tokenizer_worker(definition: str, end_id: int, kind: str) -> Callable[[bytes
     end = np.array([end_id], kind).tobytes()
 
     def of_text(text: bytes) -> tuple:
-        words = text.split()
-        ids = list(map(of_word.get, words))
-        if None in ids:
-            of_word.learn({word for word, known in zip(words, ids) if known is None})
-            ids = map(of_word.__getitem__, words)
-        return (b"".join(ids) + end,)
+        return (b"".join(map(of_word.__getitem__, text.split())) + end,)
 
     return of_text
 
