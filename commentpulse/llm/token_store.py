@@ -153,13 +153,9 @@ class WordIds(dict):
         # In lower case, the dotted capital I ends in a combining mark, which joins the marks after it.
         if core != text and core[-1:].isalnum() and core[-1] != "\u0130":
             packed = self[core.encode()] + self[text[len(core) :].encode()]
-        elif text.isalpha() and max(text) < "\u0100":
-            lower = text.lower()
-            if lower != text:
-                packed = self[lower.encode()]
-            else:
-                tokens = self.merges.tokenize(text.translate(self.stand_ins))
-                packed = array(self.kind, [token.id for token in tokens]).tobytes()
+        elif text.isalpha() and (text.isascii() or max(text) < "\u0100"):
+            tokens = self.merges.tokenize(text.lower().translate(self.stand_ins))
+            packed = array(self.kind, [token.id for token in tokens]).tobytes()
         else:
             packed = array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(word) < 100:
@@ -178,7 +174,9 @@ def tokenizer_worker(definition: str, end_id: int, kind: str) -> Callable[[bytes
     end = np.array([end_id], kind).tobytes()
 
     def of_text(text: bytes) -> tuple:
-        return (b"".join(map(of_word.__getitem__, text.split())) + end,)
+        # A small letter may join a combining mark (all such marks begin with this byte) that its capital does not.
+        words = (text if b"\xcc" in text else text.lower()).split()
+        return (b"".join(map(of_word.__getitem__, words)) + end,)
 
     return of_text
 
