@@ -16,8 +16,10 @@ import os
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ from commentpulse.sources import workdir
 
 LETTERS = regex.compile(r"\p{L}+")
 LONGEST = 4
-#: Scores of words that a task remembers before it starts anew.
-REMEMBERED = 500_000
+#: Words whose scores a Python worker remembers before it starts anew.
+REMEMBERED = 250_000
 UNKNOWN = "und"
 
 
@@ -45,10 +47,15 @@ class Bounds:
 
 @dataclass(frozen=True)
 class Model:
-    """Log frequencies by entry, one value per language; ``g`` before an n-gram, ``w`` before a word."""
+    """Log frequencies, packed so that tasks can share and compare them cheaply.
+
+    ``entries`` has one line for each word (after a ``w``) or n-gram (after a
+    ``g``), ``scores`` one 64-bit float for each entry and language.
+    """
 
     languages: tuple[str, ...]
-    entries: dict[str, tuple[float, ...]]
+    entries: str
+    scores: bytes
 
 
 def count_words() -> Callable[[bytes], tuple]:
@@ -81,38 +88,37 @@ def train(
         for size in range(1, LONGEST + 1)
     )
     grams = labelled.sparkSession.sql(pieces, words=counted).groupBy("lang", "size", "gram").agg(F.sum("n").alias("n"))
-    entries = counted.select("lang", F.lit(0).alias("size"), F.col("word").alias("entry"), "n").unionByName(
-        grams.select("lang", "size", F.col("gram").alias("entry"), "n")
+    entries = counted.select("lang", F.lit(0).alias("size"), F.concat(F.lit("w"), "word").alias("entry"), "n").unionByName(
+        grams.select("lang", "size", F.concat(F.lit("g"), "gram").alias("entry"), "n")
     )
     rank = F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "entry"))
     most = F.when(F.col("size") == 0, bounds.words).otherwise(bounds.grams)
     total = F.sum("n").over(Window.partitionBy("lang", "size"))
     kept = entries.withColumn("total", total).withColumn("rank", rank).filter(F.col("rank") <= most)
-    return to_model(kept.select("lang", "size", "entry", "n", "total").collect())
+    return to_model(kept.select("lang", "size", "entry", "n", "total").toArrow().to_pandas())
 
 
-def to_model(rows: list) -> Model:
-    languages = tuple(sorted({row.lang for row in rows}))
-    totals = {(row.lang, row.size): row.total for row in rows}
-    counts: dict[tuple[int, str], dict[str, int]] = {}
-    for row in rows:
-        counts.setdefault((row.size, row.entry), {})[row.lang] = row.n
-    entries = {}
-    for (size, entry), found in counts.items():
-        shares = [(found.get(lang, 0) + 0.5) / (totals.get((lang, size), 0) + 1) for lang in languages]
-        entries[("g" if size else "w") + entry] = tuple(np.log(shares).tolist())
-    return Model(languages, entries)
+def to_model(kept: pd.DataFrame) -> Model:
+    language, languages = pd.factorize(kept["lang"], sort=True)
+    row, entries = pd.factorize(kept["entry"])
+    counts, totals = np.zeros((len(entries), len(languages))), np.zeros((LONGEST + 1, len(languages)))
+    counts[row, language] = kept["n"]
+    totals[kept["size"], language] = kept["total"]
+    size = np.zeros(len(entries), np.int64)
+    size[row] = kept["size"]
+    return Model(tuple(languages), "\n".join(entries), np.log((counts + 0.5) / (totals[size] + 1)).tobytes())
 
 
 class WordScores(dict):
-    """Log frequencies of words by language, backing off to n-grams."""
+    """Packed log frequencies of words by language, backing off to n-grams."""
 
     def __init__(self, model: Model) -> None:
         super().__init__()
-        self.known = model.entries
-        self.nothing = (0.0,) * len(model.languages)
+        width = 8 * len(model.languages)
+        self.known = {entry: model.scores[i * width : (i + 1) * width] for i, entry in enumerate(model.entries.split("\n"))}
+        self.nothing = bytes(width)
 
-    def __missing__(self, word: str) -> tuple[float, ...]:
+    def __missing__(self, word: str) -> bytes:
         score = self.known.get("w" + word) or self.back_off(f"<{word}>")
         if len(word) < 100:
             if len(self) >= REMEMBERED:
@@ -120,22 +126,25 @@ class WordScores(dict):
             self[word] = score
         return score
 
-    def back_off(self, marked: str) -> tuple[float, ...]:
+    def back_off(self, marked: str) -> bytes:
         for size in range(LONGEST, 0, -1):
             grams = ("g" + marked[i : i + size] for i in range(len(marked) - size + 1))
             if found := [self.known[gram] for gram in grams if gram in self.known]:
-                return tuple(np.mean(found, axis=0).tolist())
+                return np.frombuffer(b"".join(found)).reshape(len(found), -1).mean(axis=0).tobytes()
         return self.nothing
 
 
+@lru_cache(maxsize=1)
 def predictor(model: Model) -> Callable[[bytes], tuple]:
+    """Language and score of a text.  A worker's later tasks use the model that an earlier one unpacked."""
     scores = WordScores(model)
 
     def of_text(text: bytes) -> tuple:
-        words = LETTERS.findall(text.decode("utf-8", "replace").lower())
+        words = Counter(LETTERS.findall(text.decode("utf-8", "replace").lower()))
         if not words or not model.languages:
             return UNKNOWN, 0.0
-        total = np.array([sum(column) for column in zip(*map(scores.__getitem__, words))])
+        by_word = np.frombuffer(b"".join(map(scores.__getitem__, words))).reshape(len(words), -1)
+        total = np.fromiter(words.values(), float, len(words)) @ by_word
         best = int(np.argmax(total))
         return model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
