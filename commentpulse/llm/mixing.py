@@ -98,7 +98,8 @@ def mix(
     timed = (
         placed.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("finish", F.expr("if(target > 0, (copy * source_size + words) / target, 0D)"))
+        # Documents of a source without words are spread over time by their draw, so no slice holds them all.
+        .withColumn("finish", F.expr("if(target > 0, (copy * source_size + words) / target, copy + pmod(draw, 1048576) / 1048576D)"))
         .withColumn("slice", F.floor(F.col("finish") * n_blocks))
     )
     queued = running_sum(timed, "size", [], "slice", ["finish", "source", "draw", "id", "copy"], "queued")
