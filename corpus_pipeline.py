@@ -26,7 +26,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return similarity_join.keep_one_of_each_group(docs)
+    """One document of each group whose five-word shingles are similar by 80% or more."""
+    return similarity_join.keep_one_of_each_group(docs, shingle=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
