@@ -100,8 +100,14 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_first_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text no smaller id has.
 
-    Rows that repeat both id and text are all kept or all dropped together.
+    Each row is judged by its own id and text: an id that drops with one text
+    can stay with another, and a row without an id drops if any other id has
+    its text.  Rows that repeat both id and text are all kept or all dropped
+    together.
     """
     index = DigestIndex(docs.sparkSession, workdir.run_dir(docs.sparkSession, "digest-index"))
-    dropped = deduplicate(docs, index, key, text).filter(~F.col("kept")).select(key).distinct()
-    return docs.join(dropped, key, "left_anti")
+    dropped = deduplicate(docs, index, key, text).filter(~F.col("kept"))
+    dropped = dropped.select(F.col(key).alias("dropped_id"), F.col("digest").alias("dropped_digest")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), text_digest(F.col(text)).alias("digest"))
+    same = F.col("id").eqNullSafe(F.col("dropped_id")) & (F.col("digest") == F.col("dropped_digest"))
+    return rows.join(dropped, same, "left_anti").select("row.*")
