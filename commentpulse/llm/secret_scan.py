@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from math import log2
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,16 +35,16 @@ RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 
 
-@dataclass(frozen=True)
-class EntropyRule:
-    """Bits per character above which a window of this class counts as random."""
-
-    kind: str
-    bits: float
-
-
-HEX_RULE = EntropyRule("random_hex", 3.0)
-TEXT_RULE = EntropyRule("random_text", 3.9)
+#: Bits per character from which a window counts as random.  Of random windows of small letters and
+#: digits, of capitals and digits (base32 included) and of mixed case, about 99 in 100 reach their bits.
+HEX_BITS = 3.0
+SMALL_BITS = 3.4
+CAPITAL_BITS = 3.34
+MIXED_BITS = 3.58
+#: For all other windows, such as words joined by marks.
+OTHER_BITS = 3.9
+#: A window of mixed case has so many small letters and capitals at least; names made of words have fewer capitals.
+EACH_CASE = 4
 
 #: Strings that mark a run as harmless: alphabets, counting, and usual placeholders.
 ALLOWED = ("abcdefghij", "ABCDEFGHIJ", "0123456789", "example", "EXAMPLE", "placeholder")
@@ -65,14 +64,27 @@ def known_shapes(text: str) -> Iterator[Span]:
         yield match.start(), match.end(), "hex"
 
 
-def random_windows(run: str, rule: EntropyRule) -> Iterator[tuple[int, int]]:
-    """Joined windows of ``run`` whose entropy reaches the rule's bits.
+def least_bits(window: str) -> float:
+    """Entropy from which a window counts as random, by the class of its characters."""
+    if HEX_DIGITS.issuperset(window):
+        return HEX_BITS
+    small, capitals, digits = (sum(map(kind, window)) for kind in (str.islower, str.isupper, str.isdigit))
+    if min(small, capitals) >= EACH_CASE:
+        return MIXED_BITS
+    if digits and small + digits == WINDOW:
+        return SMALL_BITS
+    if digits and capitals + digits == WINDOW:
+        return CAPITAL_BITS
+    return OTHER_BITS
+
+
+def random_windows(run: str) -> Iterator[tuple[int, int]]:
+    """Joined windows of ``run`` whose entropy reaches the bits of their class.
 
     The entropy of a window of w characters is log2(w) minus the sum of
     c * log2(c) over its character counts c, divided by w.
     """
     weight = [0.0, *(c * log2(c) for c in range(1, WINDOW + 1))]
-    most = WINDOW * (log2(WINDOW) - rule.bits)
     counts = Counter(run[:WINDOW])
     total = sum(weight[c] for c in counts.values())
     begin = end = None
@@ -83,7 +95,8 @@ def random_windows(run: str, rule: EntropyRule) -> Iterator[tuple[int, int]]:
             counts[out] -= 1
             total += weight[counts[new] + 1] - weight[counts[new]]
             counts[new] += 1
-        if total <= most + 1e-9:
+        bits = log2(WINDOW) - total / WINDOW + 1e-9
+        if bits >= HEX_BITS and bits >= least_bits(run[at : at + WINDOW]):
             if begin is not None and at > end:
                 yield begin, end
                 begin = None
@@ -98,9 +111,9 @@ def random_strings(text: str, allowed: tuple[str, ...]) -> Iterator[Span]:
         # Words of any language, however long, have no digits.
         if not any(map(str.isdigit, run)) or any(harmless in run for harmless in allowed):
             continue
-        rule = HEX_RULE if HEX_DIGITS.issuperset(run) else TEXT_RULE
-        for begin, end in random_windows(run, rule):
-            yield match.start() + begin, match.start() + end, rule.kind
+        for begin, end in random_windows(run):
+            kind = "random_hex" if HEX_DIGITS.issuperset(run[begin:end]) else "random_text"
+            yield match.start() + begin, match.start() + end, kind
 
 
 def scanner(allowed: tuple[str, ...]) -> Callable[[bytes], tuple]:
