@@ -4,7 +4,8 @@ Three patterns find assignments to password-like names, access keys and long
 hexadecimal strings.  Besides, a window slides over every long run of token
 characters and measures its Shannon entropy; counts change by one character
 in and one out per step.  Windows above the threshold of their character
-class join into spans.  Runs that hold an allowed string are passed over.
+class join into spans.  A part between marks that holds an allowed string is
+passed over, not the rest of its run.
 
 Positions count code points, ends exclusive.  A null or empty text has none.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from math import log2
+from math import inf, log2
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ KINDS = ("assign", "access", "hex", "random_hex", "random_text")
 
 WINDOW = 20
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+MARK = re.compile(r"[+/_=-]")
 HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 
 
@@ -46,7 +48,7 @@ OTHER_BITS = 3.9
 #: A window of mixed case has so many small letters and capitals at least; names made of words have fewer capitals.
 EACH_CASE = 4
 
-#: Strings that mark a run as harmless: alphabets, counting, and usual placeholders.
+#: Strings that mark their part of a run as harmless: alphabets, counting, and usual placeholders.
 ALLOWED = ("abcdefghij", "ABCDEFGHIJ", "0123456789", "example", "EXAMPLE", "placeholder")
 
 Span = tuple[int, int, str]
@@ -64,8 +66,8 @@ def known_shapes(text: str) -> Iterator[Span]:
         yield match.start(), match.end(), "hex"
 
 
-def least_bits(window: str) -> float:
-    """Entropy from which a window counts as random, by the class of its characters."""
+def least_bits(window: str, other: float) -> float:
+    """Entropy from which a window counts as random, by the class of its characters; ``other`` for no class."""
     if HEX_DIGITS.issuperset(window):
         return HEX_BITS
     small, capitals, digits = (sum(map(kind, window)) for kind in (str.islower, str.isupper, str.isdigit))
@@ -75,7 +77,7 @@ def least_bits(window: str) -> float:
         return SMALL_BITS
     if digits and capitals + digits == WINDOW:
         return CAPITAL_BITS
-    return OTHER_BITS
+    return other
 
 
 def random_windows(run: str) -> Iterator[tuple[int, int]]:
@@ -84,6 +86,8 @@ def random_windows(run: str) -> Iterator[tuple[int, int]]:
     The entropy of a window of w characters is log2(w) minus the sum of
     c * log2(c) over its character counts c, divided by w.
     """
+    # Words of any language, however long, have no digits; random letters without digits mix cases.
+    other = OTHER_BITS if any(map(str.isdigit, run)) else inf
     weight = [0.0, *(c * log2(c) for c in range(1, WINDOW + 1))]
     counts = Counter(run[:WINDOW])
     total = sum(weight[c] for c in counts.values())
@@ -96,7 +100,7 @@ def random_windows(run: str) -> Iterator[tuple[int, int]]:
             total += weight[counts[new] + 1] - weight[counts[new]]
             counts[new] += 1
         bits = log2(WINDOW) - total / WINDOW + 1e-9
-        if bits >= HEX_BITS and bits >= least_bits(run[at : at + WINDOW]):
+        if bits >= HEX_BITS and bits >= least_bits(run[at : at + WINDOW], other):
             if begin is not None and at > end:
                 yield begin, end
                 begin = None
@@ -105,23 +109,36 @@ def random_windows(run: str) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
-def random_strings(text: str, allowed: tuple[str, ...]) -> Iterator[Span]:
+def judged_stretches(run: str, harmless: re.Pattern) -> Iterator[tuple[int, int]]:
+    """What is left of ``run`` without the parts between marks that hold a harmless string."""
+    begin = part = 0
+    while found := harmless.search(run, begin):
+        for mark in MARK.finditer(run, begin, found.start()):
+            part = mark.end()
+        yield begin, part
+        after = MARK.search(run, found.end())
+        begin = part = after.start() if after else len(run)
+    yield begin, len(run)
+
+
+def random_strings(text: str, harmless: re.Pattern) -> Iterator[Span]:
     for match in RUN.finditer(text):
-        run = match[0]
-        # Words of any language, however long, have no digits.
-        if not any(map(str.isdigit, run)) or any(harmless in run for harmless in allowed):
-            continue
-        for begin, end in random_windows(run):
-            kind = "random_hex" if HEX_DIGITS.issuperset(run[begin:end]) else "random_text"
-            yield match.start() + begin, match.start() + end, kind
+        for first, last in judged_stretches(match[0], harmless):
+            if last - first < WINDOW:
+                continue
+            stretch = match[0][first:last]
+            for begin, end in random_windows(stretch):
+                kind = "random_hex" if HEX_DIGITS.issuperset(stretch[begin:end]) else "random_text"
+                yield match.start() + first + begin, match.start() + first + end, kind
 
 
 def scanner(allowed: tuple[str, ...]) -> Callable[[bytes], tuple]:
     order = {kind: i for i, kind in enumerate(KINDS)}
+    harmless = re.compile("|".join(map(re.escape, filter(None, allowed))) or "(?!)")
 
     def of_text(text: bytes) -> tuple:
         whole = text.decode("utf-8", "replace")
-        spans = sorted((*known_shapes(whole), *random_strings(whole, allowed)), key=lambda s: (s[0], order[s[2]], s[1]))
+        spans = sorted((*known_shapes(whole), *random_strings(whole, harmless)), key=lambda s: (s[0], order[s[2]], s[1]))
         return ([{"kind": kind, "begin": begin, "end": end} for begin, end, kind in spans],)
 
     return of_text
