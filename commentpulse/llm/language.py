@@ -38,9 +38,11 @@ UNKNOWN = "und"
 @dataclass(frozen=True)
 class Bounds:
     """``rows``: labelled documents to learn from, about, drawn by a hash of their id.
+    ``each``: about so many of each language at least, or all it has, so that rare ones are learned from any table.
     ``words`` and ``grams``: most frequent ones kept for each language."""
 
     rows: int = 20_000
+    each: int = 1_000
     words: int = 50_000
     grams: int = 20_000
 
@@ -73,8 +75,10 @@ def train(
     rows = labelled.select(F.xxhash64(key).alias("draw"), F.col(text).alias("text"), F.col(lang).alias("lang")).filter(
         "lang is not null"
     )
-    share = min(1.0, bounds.rows / max(rows.select("lang").count(), 1))
-    drawn = rows.filter(F.pmod("draw", F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    overall = bounds.rows / max(rows.select("lang").count(), 1)
+    shares = sizes.select("lang", F.greatest(F.lit(overall), bounds.each / F.col("size")).alias("share"))
+    drawn = rows.join(F.broadcast(shares), "lang").filter(F.pmod("draw", F.lit(1 << 40)) < F.col("share") * (1 << 40))
     words = struct_of_text(F.col("text"), "words array<struct<word: string, n: bigint>>", count_words)["words"]
     counted = drawn.select("lang", F.explode(words).alias("w")).groupBy("lang", "w.word").agg(F.sum("w.n").alias("n"))
     path = os.path.join(workdir.run_dir(labelled.sparkSession, "language-words"), "counted")
