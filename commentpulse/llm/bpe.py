@@ -11,10 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import struct
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable
+from hashlib import sha256
 from heapq import heappop, heappush
 
 import numpy as np
@@ -23,18 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentpulse.llm.texts import documents, struct_of_text
+from commentpulse.llm.worker import Remembered, ends_with_mark, per_worker, stretches
 
 #: How the vocabulary's texts are cut into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: No pre-token has white space after another character, so a text can be cut where
-#: a word ends.  White space is what the pattern takes for it, which leaves out four
-#: separators that Python counts in.
-WORD_END = re.compile(r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])")
-SECTION = 1 << 20
-
-#: Pre-tokens whose ids a Python worker remembers before it starts anew.
-PIECES = 500_000
+#: Bytes of words and their ids that a Python worker remembers before it starts anew.
+REMEMBERED = 64 << 20
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -113,52 +107,38 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class Remembered(dict):
-    """Results of ``compute`` by text, forgotten all at once when there are too many."""
-
-    def __init__(self, compute: Callable[[str], bytes], most: int) -> None:
-        super().__init__()
-        self.most = most
-        self.compute = compute
-
-    def __missing__(self, text: str) -> bytes:
-        result = self.compute(text)
-        if len(text) < 100:
-            if len(self) >= self.most:
-                self.clear()
-            self[text] = result
-        return result
-
-
-def sections(text: str) -> Iterator[str]:
-    """``text`` in parts of about a million characters, cut at word starts."""
-    start = 0
-    while cut := WORD_END.search(text, start + SECTION):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
-
-
-@lru_cache(maxsize=1)
+@per_worker
 def encoder(content: bytes) -> Callable[[bytes], tuple]:
-    """Packed ids of a text.  A worker's later tasks find the pre-tokens that earlier ones merged."""
+    """Packed ids of a text.  A worker's later tasks find the words that earlier ones encoded."""
     ranks = read_ranks(content)
     pieces = regex.compile(PATTERN)
-    of_piece = Remembered(lambda piece: packed(merge(piece.encode(), ranks)), PIECES)
 
-    def of_text(text: bytes) -> tuple:
-        parts = sections(text.decode("utf-8", "replace"))
-        return (b"".join(b"".join(map(of_piece.__getitem__, pieces.findall(part))) for part in parts),)
+    def encoded(stretch: str) -> bytes:
+        if ends_with_mark(stretch):
+            return known[stretch[:-1]] + known[stretch[-1]]
+        return b"".join(packed(merge(piece.encode(), ranks)) for piece in pieces.findall(stretch))
 
-    return of_text
+    known = Remembered(encoded, REMEMBERED, lambda ids: 190 + len(ids))
+    return lambda text: (b"".join(map(known.__getitem__, stretches(text.decode("utf-8", "replace")))),)
 
 
-@lru_cache(maxsize=1)
+@per_worker
 def decoder(content: bytes) -> Callable[[bytes], tuple]:
     tokens = {rank: token for token, rank in read_ranks(content).items()}
     return lambda ids: (b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())),)
 
 
+def round_trip_digests(content: bytes) -> Callable[[bytes], tuple]:
+    """Number and digest of a text's ids, and the digest of what they decode to."""
+    encoded, decoded = encoder(content), decoder(content)
+
+    def of_text(text: bytes) -> tuple:
+        (ids,) = encoded(text)
+        return len(ids) // 4, sha256(ids).hexdigest(), sha256(*decoded(ids)).hexdigest()
+
+    return of_text
+
+
 def rank_file(path: str | None = None) -> bytes:
     """The vocabulary's content, read where the job starts and sent along with it."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
@@ -182,9 +162,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: s
 
 
 def round_trip(spark: SparkSession, tables_dir: str, rank_path: str | None = None) -> DataFrame:
-    """Digests of every document's ids and of the text they decode to."""
-    ranks = rank_file(rank_path)
-    encoded = encode_documents(documents(spark, tables_dir), ranks)
-    return encoded.select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256")
-    )
+    """Digests of every document's ids and of the text they decode to, both taken where the ids are made."""
+    digests = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    checked = struct_of_text(F.col("text"), digests, round_trip_digests, rank_file(rank_path))
+    return documents(spark, tables_dir).select("doc_id", checked.alias("checked")).select("doc_id", "checked.*")

@@ -16,7 +16,6 @@ import os
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from commentpulse.llm.texts import documents, struct_of_text
+from commentpulse.llm.worker import per_worker
 from commentpulse.sources import workdir
 
 LETTERS = regex.compile(r"\p{L}+")
@@ -138,7 +138,7 @@ class WordScores(dict):
         return self.nothing
 
 
-@lru_cache(maxsize=1)
+@per_worker
 def predictor(model: Model) -> Callable[[bytes], tuple]:
     """Language and score of a text.  A worker's later tasks use the model that an earlier one unpacked."""
     scores = WordScores(model)

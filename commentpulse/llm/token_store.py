@@ -21,7 +21,6 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from commentpulse.llm.sums import running_sum
 from commentpulse.llm.texts import documents, struct_of_text
+from commentpulse.llm.worker import per_worker
 from commentpulse.sources import workdir
 
 #: Frequencies are in units of 2^-SCALE.
@@ -165,7 +165,7 @@ class WordIds(dict):
         return packed
 
 
-@lru_cache(maxsize=1)
+@per_worker
 def tokenizer_worker(definition: str, end_id: int, kind: str) -> Callable[[bytes], tuple]:
     """Packed ids of a text.  A worker's later tasks find the words that earlier ones tokenized."""
     tokenizer = Tokenizer.from_str(definition)
