@@ -28,7 +28,7 @@ from commentpulse.llm.worker import Remembered, ends_with_mark, per_worker, stre
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of words and their ids that a Python worker remembers before it starts anew.
-REMEMBERED = 64 << 20
+REMEMBERED = 300 << 20
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:

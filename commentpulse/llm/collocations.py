@@ -19,10 +19,13 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +51,12 @@ GROUP = 1_000_000
 #: At most this many prefixes are extended; the memory budget grows instead where a corpus has more.
 EXTENDED = 100_000
 
+#: Bits that tell frequent words from rare ones, 8 MB.
+BITS = 1 << 26
+
+#: Joins the hashes of several words into one.
+RADIX = np.uint64(0x9E3779B97F4A7C15)
+
 #: What makes a phrase a candidate, and what makes a longer one stand for it.
 LEAST = 10
 COVERED_PERCENT = 50
@@ -66,37 +75,75 @@ def word_sections(text: bytes) -> Iterator[list[bytes]]:
     yield [END]
 
 
-def suffixes(words: list[bytes], depth: int) -> Counter:
-    """How often each run of ``depth`` words begins in ``words``, the last ``depth - 1`` places left out."""
-    if depth == 1:
-        return Counter(words)
-    return Counter(map(b" ".join, zip(*(words[at:] for at in range(depth)))))
+@dataclass(frozen=True)
+class Groups:
+    """How the second scan deals suffixes: which words count at all, and how many parts the extended ones have."""
+
+    frequent: bytes
+    parts: dict[tuple[str, bytes], int]
+
+
+def count_words(lang: str, words: list[bytes]) -> Iterator[pa.RecordBatch]:
+    found = Counter(words)
+    del found[END]
+    yield packed(lang, pa.array(list(found), pa.binary()), np.zeros(len(found)), np.array(list(found.values())))
 
 
-def count_suffixes(docs: DataFrame, depth: int, spread: dict[tuple[str, bytes], int]) -> DataFrame:
-    """``lang, suffix, part, n``: truncated suffixes of ``docs`` (lang, text), counted within slabs of text.
+def count_suffixes(lang: str, words: list[bytes], depth: int, groups: Groups) -> Iterator[pa.RecordBatch]:
+    """How often each run of 2 to ``depth`` frequent words begins in ``words``, the last ``depth - 1`` places left out.
 
-    A suffix whose first word is in ``spread`` gets one of that many parts, by what follows the word.
+    A run is as long as it can be within its piece.  Runs are compared as
+    numbers, and only distinct ones become text.
+    """
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    ids = coded.indices.to_numpy().astype("i8")
+    known = coded.dictionary.to_pylist()
+    seed = crc32(lang.encode() + b" ")
+    hashes = np.array([crc32(word, seed) for word in known], "u8")
+    bits = hashes % BITS
+    counts = np.frombuffer(groups.frequent, "u1")[bits >> 3] >> (bits & 7).astype("u1") & 1 == 1
+    counts &= np.array([word != END for word in known], bool)
+    parts = np.array([groups.parts.get((lang, word), 0) for word in known], "u8")
+
+    inside = counts[ids]
+    starts = np.flatnonzero(inside[: len(ids) - depth + 1] & inside[1 : len(ids) - depth + 2])
+    going = np.ones(len(starts), bool)
+    size = np.ones(len(starts), "i8")
+    run = ids[starts]
+    rest = np.zeros(len(starts), "u8")
+    for step in range(1, depth):
+        going &= inside[starts + step]
+        following = ids[starts + step]
+        size += going
+        rest = rest * RADIX + np.where(going, hashes[following], 0)
+        # Numbered anew after each word, runs stay below the square of the slab's size.
+        _, first, run, n = np.unique(
+            run * (len(known) + 1) + np.where(going, following + 1, 0), return_index=True, return_inverse=True, return_counts=True
+        )
+    starts, size, rest = starts[first], size[first], rest[first]
+    head = ids[starts]
+    home = (hashes[head] >> 1).astype("i8")
+    split = np.flatnonzero(parts[head])
+    home[split] = -1 - ((hashes[head[split]] + rest[split] % parts[head[split]] * RADIX) % (1 << 31)).astype("i8")
+    for length in range(2, depth + 1):
+        of_length = np.flatnonzero(size == length)
+        columns = [coded.dictionary.take(pa.array(ids[starts[of_length] + step])) for step in range(length)]
+        yield packed(lang, pc.binary_join_element_wise(*columns, b" "), home[of_length], n[of_length])
+
+
+def packed(lang: str, suffix: pa.Array, home: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.repeat(lang, len(suffix)), suffix, pa.array(home.astype("i4")), pa.array(n.astype("i8"))]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "suffix", "home", "n"])
+
+
+def count_in_slabs(docs: DataFrame, depth: int, count: Callable[..., Iterator[pa.RecordBatch]], *args) -> DataFrame:
+    """``lang, suffix, home, n`` as ``count`` finds them in each slab of the words of ``docs`` (lang, text).
+
+    Each language has slabs of its own; they overlap by ``depth - 1`` words.
+    ``home`` numbers the suffix's group and is below zero if its first word is extended.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(lang: str, words: list[bytes]) -> pa.RecordBatch:
-            leaves: Counter = Counter()
-            for suffix, n in suffixes(words, depth).items():
-                leaves[suffix.partition(b" .")[0]] += n
-            leaves.pop(END, None)
-            found = [(suffix, n) for suffix, n in leaves.items() if not suffix.startswith(b". ")]
-            parts = [part_of(suffix, spread.get((lang, suffix.partition(b" ")[0]), 0)) for suffix, _ in found]
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array([lang] * len(found), pa.string()),
-                    pa.array([suffix for suffix, _ in found], pa.binary()),
-                    pa.array(parts, pa.int32()),
-                    pa.array([n for _, n in found], pa.int64()),
-                ],
-                ["lang", "suffix", "part", "n"],
-            )
-
         for batch in batches:
             texts: dict[str, list[bytes]] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
@@ -106,17 +153,29 @@ def count_suffixes(docs: DataFrame, depth: int, spread: dict[tuple[str, bytes],
                 for text in of_lang:
                     for section in word_sections(text):
                         words += section
-                        if len(words) >= SLAB:
-                            yield counted(lang, words)
+                        if len(words) >= max(SLAB, depth):
+                            yield from count(lang, words, *args)
                             words = words[len(words) - depth + 1 :]
-                yield counted(lang, words + [END] * (depth - 1))
+                yield from count(lang, words + [END] * (depth - 1), *args)
 
-    return docs.mapInArrow(run, "lang string, suffix binary, part int, n bigint")
+    slabs = docs.mapInArrow(run, "lang string, suffix binary, home int, n bigint")
+    return slabs.withColumn("suffix", F.col("suffix").cast("string"))
 
 
-def part_of(suffix: bytes, parts: int) -> int:
-    """0 where the first word is not extended, else a number from 1 to ``parts``."""
-    return crc32(suffix) % parts + 1 if parts else 0
+def share_out(words: DataFrame, least: int, budget: int) -> Groups:
+    """Groups for the suffixes that begin with ``words`` (lang, phrase, n).
+
+    The driver gets the bitmap and the extended words.  Both are bounded: the
+    one by its size, the other as no more words than all words divided by
+    ``budget`` can be that frequent.
+    """
+    bit = F.crc32(F.concat("lang", F.lit(" "), "phrase")) % BITS
+    marked = words.filter(F.col("n") >= least).select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("cell"))
+    cells = marked.agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow()
+    frequent = np.zeros(BITS // 64, "<i8")
+    frequent[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    extended = words.filter(F.col("n") > budget).collect()
+    return Groups(frequent.tobytes(), {(word.lang, word.phrase.encode()): -(-word.n // budget) for word in extended})
 
 
 def phrase_counts(docs: DataFrame, depth: int = DEPTH, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -126,28 +185,21 @@ def phrase_counts(docs: DataFrame, depth: int = DEPTH, least: int = LEAST) -> tu
     """
     spark = docs.sparkSession
     work = workdir.run_dir(spark, "phrases")
-    counted = count_suffixes(docs, 1, {}).groupBy("lang", F.col("suffix").cast("string").alias("phrase"))
+    counted = count_in_slabs(docs, 1, count_words).groupBy("lang", F.col("suffix").alias("phrase"))
     counted.agg(F.sum("n").alias("n")).write.parquet(os.path.join(work, "words"))
     words = spark.read.parquet(os.path.join(work, "words"))
 
     total = words.agg(F.sum("n")).first()[0] or 0
     budget = max(GROUP, total // EXTENDED)
-    # No more than total / budget words can be that frequent.
-    long = words.filter(F.col("n") > budget).collect()
-    spread = {(word.lang, word.phrase.encode()): -(-word.n // budget) for word in long}
-    groups = max(total // budget + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    suffixes = count_suffixes(docs, depth, spread).withColumn("suffix", F.col("suffix").cast("string"))
-    prefix = ["lang", "first", "part"]
-    dealt = suffixes.withColumn("first", F.substring_index("suffix", " ", 1)).repartition(groups, *prefix)
-    size = F.length("suffix") - F.length(F.replace("suffix", F.lit(" "))) + 1
-    below = dealt.withColumn("size", size).filter("size > 1")
-    nodes = below.select(*prefix, "suffix", "n", F.explode(F.sequence(F.lit(2), "size")).alias("size"))
-    totals = nodes.groupBy(*prefix, F.expr("substring_index(suffix, ' ', size)").alias("phrase"), "size").agg(
+    tasks = max(total // budget + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    leaves = count_in_slabs(docs, depth, count_suffixes, depth, share_out(words, least, budget)).repartition(tasks, "home")
+    length = F.length("suffix") - F.length(F.replace("suffix", F.lit(" "))) + 1
+    nodes = leaves.select("home", "lang", "suffix", "n", F.explode(F.sequence(F.lit(2), length)).alias("size"))
+    totals = nodes.groupBy("home", "lang", F.expr("substring_index(suffix, ' ', size)").alias("phrase"), "size").agg(
         F.sum("n").alias("n")
     )
-    # Whole suffixes lie in one part, shorter phrases of an extended word in several.
-    partial = (F.col("part") > 0) & (F.col("size") < depth)
+    # Whole suffixes lie in one group, shorter phrases of an extended word in several.
+    partial = (F.col("home") < 0) & (F.col("size") < depth)
     frequent = totals.filter(partial | (F.col("n") >= least)).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
     frequent.filter(F.col("n") >= least).write.parquet(os.path.join(work, "phrases"))
     single = words.filter(F.col("n") >= least).select("lang", "phrase", F.lit(1).alias("size"), "n")

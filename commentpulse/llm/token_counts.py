@@ -25,7 +25,7 @@ from commentpulse.llm.texts import documents, struct_of_text
 from commentpulse.llm.worker import Remembered, ends_with_mark, per_worker, stretches
 
 #: Bytes of words and their counts that a Python worker remembers before it starts anew.
-REMEMBERED = 64 << 20
+REMEMBERED = 200 << 20
 
 #: Longest text, in tokens, that the default limit lets pass.
 TOKEN_LIMIT = 1024
