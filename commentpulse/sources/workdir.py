@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +33,24 @@ def shared_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder path for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+class Scratch:
+    """Intermediate tables of one run: stored under the shared root, deleted once they are no longer needed."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = run_dir(spark, job)
+
+    def path(self, name: str) -> str:
+        return os.path.join(self.root, name)
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write ``rows`` and go on from the stored copy, which a lost executor's work can be read from again."""
+        rows.write.parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def drop(self, name: str) -> None:
+        """Delete what :meth:`store` wrote under ``name``."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
