@@ -43,7 +43,7 @@ END = b"."
 SPACE = re.compile(rb"[ \t]")
 
 #: Words counted at a time within a task, and bytes of text taken apart at a time.
-SLAB = 400_000
+SLAB = 1_000_000
 SECTION = 1 << 20
 
 #: Suffixes that one group of prefixes may hold.

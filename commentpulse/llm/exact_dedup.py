@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ class DigestIndex:
 
     @property
     def table(self) -> str:
-        return "digest_index_" + "".join(c if c.isalnum() else "_" for c in os.path.basename(self.path)).lower()
+        """A name of its own for each folder, whatever the folder's last part is."""
+        return "digest_index_" + sha256(os.path.normpath(self.path).encode()).hexdigest()[:32]
 
     def open(self) -> DataFrame:
         self.spark.sql(
