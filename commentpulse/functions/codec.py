@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from commentpulse.schema import RAW_FIELDS, RAW_SCHEMA, SCORED_FIELDS
 
@@ -22,11 +22,11 @@ def decode_value(value: Column | str, schema: StructType = RAW_SCHEMA) -> Column
     """
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    parsed = F.from_json(text, schema, STRICT)
     # The parser stops after the first value; as elements of an array, more values or trailing text show.
-    whole = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)) == 1
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT)
     null_struct = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(F.is_valid_utf8(text) & parsed.isNotNull() & whole, parsed).otherwise(null_struct)
+    single = F.when(F.is_valid_utf8(text) & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
+    return F.coalesce(single, null_struct)
 
 
 def encode_json(columns: list[str] = SCORED_FIELDS) -> Column:

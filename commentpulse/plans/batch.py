@@ -237,11 +237,11 @@ def write_report_archive(scored: DataFrame, path: str) -> None:
     """Append scored rows to a Parquet archive partitioned by UTC event date.
 
     The raw order key stays with each row, so reports can break ties by
-    arrival; a date range then reads only the folders of its days.
+    arrival; a date range then reads only the folders of its days.  Rebalancing
+    makes few files a day, however many tasks scored the rows.
     """
-    scored.withColumn("event_date", metrics.utc_day("event_time")).write.mode("append").partitionBy(
-        "event_date"
-    ).parquet(path)
+    dated = scored.withColumn("event_date", metrics.utc_day("event_time")).hint("rebalance", "event_date")
+    dated.write.mode("append").partitionBy("event_date").parquet(path)
 
 
 REPORT_START = datetime(2026, 4, 3, tzinfo=timezone.utc)

@@ -8,8 +8,6 @@ executor never costs more than the stage at hand.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from commentpulse.llm import bpe, exact_dedup, mixing, quality, similarity_join
@@ -18,10 +16,12 @@ from commentpulse.sources import workdir
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that pass the current policy over all quality rules."""
     return quality.keep_accepted(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents that differ in white space at most, the one with the smallest id."""
     return exact_dedup.keep_first_copies(docs)
 
 
@@ -50,11 +50,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table of a tables folder."""
-    work = workdir.run_dir(spark, "corpus")
+    """All stages over the documents table of a tables folder; only the last one's result stays stored."""
+    scratch = workdir.Scratch(spark, "corpus")
     docs = documents(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES):
-        path = os.path.join(work, f"stage-{number}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = scratch.store(stage(spark, docs, sf_dir), f"stage-{number}")
+        if number:
+            scratch.drop(f"stage-{number - 1}")
     return docs
