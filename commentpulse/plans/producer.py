@@ -13,6 +13,9 @@ the dump's four fields), so they run the same on a CSV folder read with
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,19 +79,33 @@ def publish_records(records: DataFrame, topic: str, times: int = 1, partitions:
     topics.publish(topic_rows(messages, partitions), topic)
 
 
+@contextmanager
+def stored_records(spark: SparkSession, csv_path: str) -> Iterator[DataFrame]:
+    """The numbered records of the CSV files at ``csv_path``, stored while they are in use.
+
+    Numbering and publishing read the records several times.  A CSV file is
+    parsed by one task each time; the stored copy is read by many.
+    """
+    scratch = workdir.Scratch(spark, "csv-records")
+    try:
+        yield scratch.store(csvfiles.read_comment_csv(spark, csv_path), "records")
+    finally:
+        scratch.drop("records")
+
+
 def ingest_csv(spark: SparkSession, csv_path: str, topic: str, times: int = 1) -> None:
     """Producer job: the CSV files at ``csv_path`` published to ``topic``.
 
     Short or empty records are dropped, never fatal; the call returns once
     every message is written.
     """
-    publish_records(csvfiles.read_comment_csv(spark, csv_path), topic, times)
+    with stored_records(spark, csv_path) as records:
+        publish_records(records, topic, times)
 
 
 def amplify_csv(spark: SparkSession, csv_path: str, out_path: str, times: int = AMPLIFY_TIMES) -> None:
     """Load-test job: overwrite ``out_path`` with every record of ``csv_path`` ``times`` times."""
-    records = csvfiles.read_comment_csv(spark, csv_path)
-    copies = ingest.replicate(records, times).select(*DUMP_FIELDS)
+    copies = ingest.replicate(csvfiles.read_fields(spark, csv_path), times).select(*DUMP_FIELDS)
     csvfiles.write_comment_csv(copies, out_path)
 
 
@@ -101,7 +118,8 @@ def score_records(records: DataFrame, lexicon: SentimentLexicon) -> DataFrame:
 
 def enrich_csv(spark: SparkSession, csv_path: str, lexicon: SentimentLexicon, archive: str) -> None:
     """Batch path: append the scored records of ``csv_path`` to the Parquet ``archive``."""
-    score_records(csvfiles.read_comment_csv(spark, csv_path), lexicon).write.mode("append").parquet(archive)
+    with stored_records(spark, csv_path) as records:
+        score_records(records, lexicon).write.mode("append").parquet(archive)
 
 
 def read_messages(spark: SparkSession, topic: str) -> DataFrame:

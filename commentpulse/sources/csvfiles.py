@@ -23,6 +23,11 @@ CSV_OPTIONS = {
 }
 
 
+def read_fields(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The header's columns of every record, for jobs that need no record numbers; parses each file once."""
+    return spark.read.options(**CSV_OPTIONS).csv(path)
+
+
 def read_comment_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file_name, record_no`` and the header's columns of every record.
 
@@ -32,8 +37,11 @@ def read_comment_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     right at the scan rises by one per record within a file, and the record
     number is that id minus the file's first id.  Files of the same name in
     different folders are numbered apart.
+
+    Each use of the result parses the files twice, one task a file; a job that
+    uses it more than once stores it first.
     """
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    raw = read_fields(spark, path)
     fields = raw.columns
     tagged = raw.select(
         F.col("_metadata.file_name").alias("file_name"),

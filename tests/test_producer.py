@@ -155,3 +155,21 @@ def test_odd_dump_matches_sql(spark, odd_tables):
     con.execute(f"CREATE VIEW dump_rows AS SELECT * FROM read_parquet('{odd_tables}/dump_rows.parquet')")
     got = Counter(tuple(r) for r in producer.number_comments(spark, odd_tables).collect())
     assert got == Counter(con.execute(producer.DUMP_COMMENT_IDS_SQL).fetchall())
+
+
+def test_ingest_parses_each_file_at_most_twice(spark, scratch, monkeypatch):
+    """Once for the records and once for where each file starts; the jobs then use the stored copy."""
+    folder, topic = os.path.join(scratch, "csv"), os.path.join(scratch, "topic")
+    csvfiles.write_comment_csv(_records(spark).select(*DUMP_FIELDS), folder)
+    plans = []
+    publish = topics.publish
+
+    def watched(rows, target):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        publish(rows, target)
+
+    monkeypatch.setattr(topics, "publish", watched)
+    producer.ingest_csv(spark, folder, topic, times=3)
+    assert len(plans) == 1 and "csv" not in plans[0]
+    ids = [row.comment_id for row in producer.read_messages(spark, topic).collect()]
+    assert sorted(ids) == sorted(f"m_{i}" for i in range(3 * len(_kept_by_hand())))
