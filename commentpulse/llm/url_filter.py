@@ -34,7 +34,7 @@ RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 BLOCKED_WORDS = (
     "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "pills", "poker", "porn",
     "sex", "spam", "viagra", "warez", "xxx",
-)
+)
 
 HOST_WORDS = re.compile(r"[.\-]+")
 

@@ -47,7 +47,7 @@ TEXTS = [
     (None, None), ("en", ""), ("en", ". . ,\n"), ("en", "New York City hall, New York\tCity. new york"), (None, "a b a b a b a"),
     ("en", "new york city New  York city"), ("de", "ÉCOLE école École é"), ("de", "x" * 5_000 + " y"), ("en", "the\x0bcat\x0cthe\rcat the cat"),
     ("en", "the cat sat on the cat mat the cat sat"), ("en", "| | | a|b a|b"), ("en", "the cat sat on the cat mat the cat sat"),
-]
+]
 
 
 @pytest.mark.parametrize("group, slab", [(1_000_000, 400_000), (5, 7)])

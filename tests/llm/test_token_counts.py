@@ -9,7 +9,7 @@ TEXTS = [
     None, "", " ", "   ", "a", "don't stop,  now!\n\n \n ok", "x" * 5_000, " lead", "trail  ", "tab\tand\r\nline   wide",
     "<|endoftext|>", "a<|endoftext|> b <|endoftext|>", "<|endoftext|", "Été 'tis we'll, naïve\x1c\x1d x", "１２³ ½, 漢字。かな",
     "é. á, ...!? 3.14, 1,000", "word, word. word; " * 50, "🙂🙂, ok:", "a,b,,c.. d!", "a \x85 b c 　 d",
-]
+]
 
 
 @pytest.fixture(scope="module")
