@@ -156,9 +156,15 @@ def predictor(model: Model) -> Callable[[bytes], tuple]:
 
 
 def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with the columns lang_pred and score; ``und`` and 0 for a text without letters."""
-    judged = docs.withColumn("identified", struct_of_text(F.col(text), "lang_pred string, score double", predictor, model))
-    return judged.select(*docs.columns, "identified.lang_pred", "identified.score")
+    """``docs`` with the columns lang_pred and score; ``und`` and 0 for a text without letters.
+
+    Columns of ``docs`` with these two names are replaced.  Repeated rows each
+    get their result; of equally likely languages, the first by name is given.
+    """
+    others = [name for name in docs.columns if name not in ("lang_pred", "score")]
+    held = max(docs.columns, key=len) + "_language"  # longer than any other name, so it clashes with none
+    judged = docs.withColumn(held, struct_of_text(F.col(text), "lang_pred string, score double", predictor, model))
+    return judged.select(*others, f"{held}.lang_pred", f"{held}.score")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

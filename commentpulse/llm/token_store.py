@@ -224,6 +224,10 @@ def token_counts(encoded: DataFrame, kind: str) -> DataFrame:
     return partial.groupBy("token").agg(F.sum("n").alias("n"))
 
 
+#: Stands for a null id in a block; no document may have it as its own id.
+NULL_ID = -(1 << 63)
+
+
 def write_store(encoded: DataFrame, path: str, kind: str = "<u4") -> None:
     """Write documents (id, ids) in rising id order, null first, as a store at ``path``.
 
@@ -254,7 +258,7 @@ def write_store(encoded: DataFrame, path: str, kind: str = "<u4") -> None:
         for batch in batches:
             for key, ids in zip(*batch.columns):
                 held.append(np.frombuffer(ids.as_py(), kind))
-                keys.append(key.as_py())
+                keys.append(key.as_py() if key.is_valid else NULL_ID)
                 size += len(held[-1])
                 if size >= BLOCK_TOKENS:
                     yield full()
@@ -281,13 +285,14 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                 if zlib.crc32(payload) != crc:
                     raise ValueError(f"part {part}, block {block}: the payload is damaged")
                 ids = coder.decode(n_tokens, lanes, payload, marks).astype("<u4").tobytes()
+                names = np.frombuffer(keys, "<i8")
                 length = np.frombuffer(lengths, "<u4").astype(np.int64)
                 ends = np.cumsum(length)
                 texts = [ids[4 * a : 4 * b] for a, b in zip(ends - length, ends)]
                 columns = [
                     pa.array(np.full(len(length), part, np.int32)),
                     pa.array(np.full(len(length), block, np.int32)),
-                    pa.array(np.frombuffer(keys, "<i8")),
+                    pa.array(names, mask=names == NULL_ID),
                     pa.array(ends - length),
                     pa.array(length),
                     pa.array(texts, pa.binary()),

@@ -221,3 +221,21 @@ def test_mixed_documents(spark, odd_tables, stored, texts):
         longest[row.source] = max(longest[row.source], size)
     assert len(found) == len(stored)
     assert all(abs(taken[name] - targets[name]) <= longest[name] for name in names)
+
+
+def test_store_keeps_documents_without_an_id(spark, scratch):
+    docs = spark.createDataFrame([(7, "one"), (None, "two words"), (None, None), (-3, "")], "doc_id bigint, text string")
+    path = os.path.join(scratch, "store")
+    token_store.store_documents(docs, token_store.word_tokenizer(), path)
+    found = token_store.read_store(spark, path).collect()
+    assert Counter(row.id for row in found) == Counter([None, None, -3, 7])
+    places = sorted((row.part, row.block, row.begin, row.id is not None) for row in found)
+    assert [known for *_, known in places] == [False, False, True, True]
+
+
+def test_languages_of_tables_with_columns_of_the_same_names(spark):
+    rows = [(i, ("der hund", "the dog")[i % 2], ("de", "en")[i % 2], 5.0, "x", "kept") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, score double, lang_pred string, identified string")
+    found = language.identify(docs, language.train(docs))
+    assert found.columns == ["doc_id", "text", "lang", "identified", "lang_pred", "score"]
+    assert all(row.lang_pred == row.lang and row.identified == "kept" and row.score <= 1 for row in found.collect())
