@@ -48,7 +48,7 @@ HALF = np.uint64(32)
 REMEMBERED = 1_000_000
 
 #: ASCII marks that may end a word.  The apostrophe is left out, as the tokenizer keeps it with some letters.
-CLOSING_MARKS = string.punctuation.replace("'", "")
+CLOSING_MARKS = string.punctuation.replace("'", "").encode()
 
 BLOCKS = (
     "part int, block int, doc_ids binary, lengths binary, n_tokens bigint, lanes int, payload binary, marks binary, "
@@ -148,22 +148,31 @@ class WordIds(dict):
         self.stand_ins = {i: alphabet.pre_tokenize_str(chr(i))[0][0] for i in range(128, 256)}
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        core = text.rstrip(CLOSING_MARKS)
-        # In lower case, the dotted capital I ends in a combining mark, which joins the marks after it.
-        if core != text and core[-1:].isalnum() and core[-1] != "\u0130":
-            packed = self[core.encode()] + self[text[len(core) :].encode()]
-        elif text.isalpha() and (text.isascii() or max(text) < "\u0100"):
-            tokens = self.merges.tokenize(text.lower().translate(self.stand_ins))
-            packed = array(self.kind, [token.id for token in tokens]).tobytes()
+        core = word.rstrip(CLOSING_MARKS)
+        if len(core) < len(word) and core[-1:].isalnum():
+            packed = self[core] + self[word[len(core) :]]
+        elif word.isalpha():
+            packed = self.merged(word.lower().decode())
         else:
-            packed = array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            packed = self.beyond_ascii(word.decode("utf-8", "replace"))
         if len(word) < 100:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[word] = packed
         return packed
 
+    def merged(self, letters: str) -> bytes:
+        return array(self.kind, [token.id for token in self.merges.tokenize(letters)]).tobytes()
+
+    def beyond_ascii(self, text: str) -> bytes:
+        core = text.rstrip(CLOSING_MARKS.decode())
+        # In lower case, the dotted capital I ends in a combining mark, which joins the marks after it.
+        if core != text and core[-1:].isalnum() and core[-1] != "\u0130":
+            return self[core.encode()] + self[text[len(core) :].encode()]
+        if text.isalpha() and max(text) < "\u0100":
+            return self.merged(text.lower().translate(self.stand_ins))
+        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
 
 @per_worker
 def tokenizer_worker(definition: str, end_id: int, kind: str) -> Callable[[bytes], tuple]:
@@ -315,7 +324,7 @@ def store_documents(docs: DataFrame, definition: str, path: str, end_id: int = 1
     """Tokenize ``docs`` (doc_id, text) and write them as a store at ``path``.
 
     A null or empty text has the end id only.  Rows with the same id follow
-    each other in no fixed order.  Ids must not be null.
+    each other in no fixed order, and rows without an id come first.
     """
     staged = os.path.join(workdir.run_dir(docs.sparkSession, "token-ids"), "encoded")
     encoded = docs.select(F.col("doc_id").alias("id"), tokenize(F.col("text"), definition, end_id).alias("ids"))
