@@ -90,6 +90,14 @@ def sequence_ids(
     return numbered.drop("_blk", "_start", "_pos")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly over the session's shuffle partitions, for work that grows its rows many times.
+
+    The fixed number keeps adaptive execution from joining partitions that are small only until then.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def replicate(df: DataFrame, times: int = 50, out: str = "copy") -> DataFrame:
     """``out`` from 0 to ``times - 1`` and every row of ``df`` once per copy.
 

@@ -104,9 +104,12 @@ def ingest_csv(spark: SparkSession, csv_path: str, topic: str, times: int = 1) -
 
 
 def amplify_csv(spark: SparkSession, csv_path: str, out_path: str, times: int = AMPLIFY_TIMES) -> None:
-    """Load-test job: overwrite ``out_path`` with every record of ``csv_path`` ``times`` times."""
-    copies = ingest.replicate(csvfiles.read_fields(spark, csv_path), times).select(*DUMP_FIELDS)
-    csvfiles.write_comment_csv(copies, out_path)
+    """Load-test job: overwrite ``out_path`` with every record of ``csv_path`` ``times`` times.
+
+    The files are gzipped: a record's copies follow one another, so all of them take little more room than one.
+    """
+    copies = ingest.replicate(ingest.spread(csvfiles.read_fields(spark, csv_path)), times).select(*DUMP_FIELDS)
+    csvfiles.write_comment_csv(copies, out_path, compression="gzip")
 
 
 def score_records(records: DataFrame, lexicon: SentimentLexicon) -> DataFrame:

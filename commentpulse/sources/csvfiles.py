@@ -38,8 +38,8 @@ def read_comment_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     number is that id minus the file's first id.  Files of the same name in
     different folders are numbered apart.
 
-    Each use of the result parses the files twice, one task a file; a job that
-    uses it more than once stores it first.
+    Each use of the result parses the files twice, one task a file, or once if
+    it leaves out ``record_no``; a job that uses it more than once stores it first.
     """
     raw = read_fields(spark, path)
     fields = raw.columns
@@ -50,7 +50,8 @@ def read_comment_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
         *fields,
     )
     firsts = tagged.groupBy("_path").agg(F.min("_rid").alias("_first"))
-    numbered = tagged.join(firsts, "_path")
+    # One row a file: sent to every task, so that records are not shuffled.
+    numbered = tagged.join(F.broadcast(firsts), "_path", "left")
     return numbered.select("file_name", (F.col("_rid") - F.col("_first")).alias("record_no"), *fields)
 
 
@@ -61,14 +62,14 @@ def blank_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def write_comment_csv(df: DataFrame, path: str, quote_all: bool = True) -> None:
+def write_comment_csv(df: DataFrame, path: str, quote_all: bool = True, compression: str = "none") -> None:
     """Overwrite ``path`` with ``df`` as CSV, a header first in each part file.
 
     Null and empty strings are both written as empty cells; every other value
     is written exactly, so reading the folder back with
-    :func:`read_comment_csv` returns the same text.
+    :func:`read_comment_csv` returns the same text, whatever the ``compression``.
     """
     string_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
     out = blank_to_null(df, string_cols)
     writer = out.write.mode("overwrite").options(**CSV_OPTIONS)
-    writer.option("quoteAll", "true" if quote_all else "false").csv(path)
+    writer.option("quoteAll", "true" if quote_all else "false").csv(path, compression=compression)

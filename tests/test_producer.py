@@ -173,3 +173,28 @@ def test_ingest_parses_each_file_at_most_twice(spark, scratch, monkeypatch):
     assert len(plans) == 1 and "csv" not in plans[0]
     ids = [row.comment_id for row in producer.read_messages(spark, topic).collect()]
     assert sorted(ids) == sorted(f"m_{i}" for i in range(3 * len(_kept_by_hand())))
+
+
+def _long_records(spark, n):
+    """Made-up records whose texts have little in common."""
+    words = F.concat_ws(" ", *[F.sha2(F.concat_ws("-", "id", F.lit(i)), 256) for i in range(4)])
+    return spark.range(n).select(F.lit("Books").alias("subreddit"), words.alias("body"), F.lit("0").alias("controversiality"), F.lit("1").alias("score"))
+
+
+def test_amplified_files_stay_small(spark, scratch):
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "amplified")
+    csvfiles.write_comment_csv(_long_records(spark, 2000).coalesce(1), source)
+    producer.amplify_csv(spark, source, out)
+
+    def size(folder):
+        return sum(os.path.getsize(os.path.join(folder, name)) for name in os.listdir(folder))
+
+    assert size(out) < 5 * size(source)
+    copies = csvfiles.read_comment_csv(spark, out).groupBy(*DUMP_FIELDS).count()
+    assert copies.select("count").distinct().collect() == [(50,)] and copies.count() == 2000
+
+
+def test_reading_fields_without_record_numbers_joins_nothing(spark, scratch):
+    csvfiles.write_comment_csv(_long_records(spark, 10), scratch)
+    fields = csvfiles.read_comment_csv(spark, scratch).select(*DUMP_FIELDS)
+    assert "Join" not in fields._jdf.queryExecution().optimizedPlan().toString()
