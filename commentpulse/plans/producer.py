@@ -74,7 +74,7 @@ def publish_records(records: DataFrame, topic: str, times: int = 1, partitions:
         # Numbered once; a copy's position follows from its record's, so copies are never joined or shuffled.
         n_kept = kept_messages(records).count()
         position = F.col("copy").cast("bigint") * n_kept + F.col("position")
-        messages = ingest.replicate(messages, times).withColumn("position", position)
+        messages = ingest.replicate(ingest.spread(messages), times).withColumn("position", position)
         messages = messages.withColumn("comment_id", F.concat(F.lit("m_"), F.col("position")))
     topics.publish(topic_rows(messages, partitions), topic)
 

@@ -198,3 +198,12 @@ def test_reading_fields_without_record_numbers_joins_nothing(spark, scratch):
     csvfiles.write_comment_csv(_long_records(spark, 10), scratch)
     fields = csvfiles.read_comment_csv(spark, scratch).select(*DUMP_FIELDS)
     assert "Join" not in fields._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_of_one_file_are_published_by_many_tasks(spark, scratch):
+    records = _long_records(spark, 200).withColumns({"file_name": F.lit("a.csv"), "record_no": F.monotonically_increasing_id()})
+    topic = os.path.join(scratch, "topic")
+    producer.publish_records(records.coalesce(1), topic, times=50)
+    published = topics.read_topic(spark, topic)
+    assert published.count() == 10_000
+    assert len(published.inputFiles()) > 1
