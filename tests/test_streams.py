@@ -173,3 +173,12 @@ def test_two_speeds_match_batch(spark, small_tables):
     assert trend and all(whole[r.window_start, r.name] == (r.n, r.value) for r in trend)
     mean = next(r.value for r in found if r.metric == "global_avg")
     assert mean == batch.global_mean_sentiment(spark, small_tables).first()[0]
+
+
+def test_multiset_gap_counts_rows_with_nulls_without_a_join(spark):
+    schema = "a string, b string, c double"
+    expected = spark.createDataFrame([("x", None, 1.0), ("x", None, 1.0), (None, "x", 1.0), ("y", "z", None)], schema)
+    got = spark.createDataFrame([("x", None, 1.0), ("y", "z", None), ("y", "z", None), ("y", None, None)], schema)
+    gap = streams.multiset_gap(expected, got, ["a", "b", "c"])
+    assert gap.collect() == [(2, 2)]
+    assert "Join" not in gap._jdf.queryExecution().optimizedPlan().toString()
