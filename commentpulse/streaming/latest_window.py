@@ -65,8 +65,11 @@ class LatestWindow:
 
 
 def window_writer(rows: DataFrame, keeper: LatestWindow, checkpoint: str, every: str | None = None):
-    """Stream writer running ``keeper`` on each micro-batch of ``rows``."""
-    writer = rows.writeStream.foreachBatch(keeper).option("checkpointLocation", checkpoint)
+    """Stream writer running ``keeper`` on each micro-batch of ``rows``.
+
+    A micro-batch function gets every column computed, so those not kept are dropped before it.
+    """
+    writer = rows.select(*keeper.columns).writeStream.foreachBatch(keeper).option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=every) if every else writer
 
 

@@ -182,3 +182,11 @@ def test_multiset_gap_counts_rows_with_nulls_without_a_join(spark):
     gap = streams.multiset_gap(expected, got, ["a", "b", "c"])
     assert gap.collect() == [(2, 2)]
     assert "Join" not in gap._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_window_computes_only_the_columns_it_keeps(spark, small_tables, scratch):
+    scored = consumer.scored_stream(spark, tables.table_path(small_tables, "topic_messages"), batch.load_lexicon(spark, small_tables))
+    failing = scored.withColumn("unused", F.raise_error(F.col("author")))
+    keeper = lw.LatestWindow(os.path.join(scratch, "window"), n=20)
+    consumer.drain([lw.window_writer(failing, keeper, os.path.join(scratch, "checkpoint")).start()])
+    assert lw.current_window(spark, keeper.state).count() == 20
