@@ -19,8 +19,6 @@ from commentpulse.streaming.versions import read_version
 ANSWER_HOURS = 48
 #: How far messages may come behind later ones.
 LATENESS = "1 day"
-#: Replies to one comment are shared out over this many join keys.
-SPREAD = 8
 
 BY = ["subreddit", "sentiment_label"]
 TOTALS_SCHEMA = "subreddit string, sentiment_label string, n bigint"
@@ -28,22 +26,20 @@ ANSWERS_SCHEMA = "partition int, offset bigint, subreddit string, sentiment_labe
 
 
 def answered(comments: DataFrame, replies: DataFrame, hours: int = ANSWER_HOURS, lateness: str = LATENESS) -> DataFrame:
-    """Each comment (``partition, offset, timestamp``) with each reply that names it in time."""
+    """Each comment (``partition, offset, timestamp``) with each reply that names it in time.
+
+    The state holds a waiting comment once, and of a reply its time and what it answers.
+    """
     asked = comments.filter(F.col("subreddit").isNotNull()).select(
-        "partition",
-        "offset",
-        *BY,
-        F.col("timestamp").alias("asked_at"),
-        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"),
+        "partition", "offset", *BY, F.col("timestamp").alias("asked_at")
     )
     told = replies.filter(F.col("parent_offset").isNotNull()).select(
         F.col("parent_partition").alias("to_partition"),
         F.col("parent_offset").alias("to_offset"),
         F.col("timestamp").alias("replied_at"),
-        F.expr(f"cast(pmod(hash(partition, offset), {SPREAD}) as int)").alias("to_share"),
     )
     in_time = F.expr(
-        "partition = to_partition AND offset = to_offset AND share = to_share"
+        "partition = to_partition AND offset = to_offset"
         f" AND replied_at >= asked_at AND replied_at <= asked_at + interval {hours} hours"
     )
     joined = asked.withWatermark("asked_at", lateness).join(told.withWatermark("replied_at", lateness), in_time)

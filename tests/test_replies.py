@@ -106,6 +106,17 @@ def test_delays_whatever_the_batches(spark, scratch, cuts):
     assert {(row.subreddit, row.sentiment_label): tuple(row)[2:] for row in report} == expected
 
 
+def test_state_holds_a_waiting_comment_once(spark, scratch):
+    folder = os.path.join(scratch, "stream")
+    spark.createDataFrame([comment(at, at - 1) for at in range(1, 101)], SCHEMA).write.parquet(folder)
+    stream = spark.readStream.schema(SCHEMA).parquet(folder)
+    answers, totals = reply_delays.start(stream, stream, os.path.join(scratch, "tables"), os.path.join(scratch, "checkpoints"))
+    for query in (answers, totals):
+        query.awaitTermination()
+    held = [state["numRowsTotal"] for progress in answers.recentProgress for state in progress["stateOperators"]]
+    assert 100 <= max(held) <= 200  # 100 comments that may be answered, each a reply too
+
+
 def test_alerts_whatever_the_batches(spark, scratch):
     chance = random.Random(4)
     rows = []
