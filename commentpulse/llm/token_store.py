@@ -24,14 +24,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from commentpulse.llm.sums import running_sum
-from commentpulse.llm.texts import documents, struct_of_text
+from commentpulse.llm.texts import ROWS_AT_ONCE, documents
 from commentpulse.llm.worker import per_worker
 from commentpulse.sources import workdir
 
@@ -40,6 +39,11 @@ SCALE = 20
 LANES = 1024
 TURNS = 256
 BLOCK_TOKENS = 1 << 20
+#: Most tokens whose blocks share one file, and most bytes of text whose staged ids do, about.
+FILE_TOKENS = 1 << 26
+FILE_TEXT = 1 << 29
+#: A row may be large here, so the Parquet writer looks at its buffers after every few rows and holds little.
+BUFFERS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 4, "parquet.block.size.row.check.min": 4}
 #: Coder states stay at or above this; 32 bits leave when they would outgrow 2^63.
 LOW = np.uint64(1 << 31)
 HALF = np.uint64(32)
@@ -195,14 +199,26 @@ def id_kind(definition: str) -> str:
     return "<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4"
 
 
-def tokenize(text: Column, definition: str, end_id: int) -> Column:
-    """Token ids of each text and the end id, packed as :func:`id_kind` says.
+def tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
+    """Documents (doc_id, text) as (id, ids): each text's token ids and the end id, packed as :func:`id_kind` says.
 
     For tokenizers that drop white space and case and cut words as
     :class:`WordIds` says, as the word-level BPE vocabulary here: each word's
-    ids are then the same alone as within the text.
+    ids are then the same alone as within the text.  Texts go to the workers
+    as whole rows, so Spark keeps no copy of them until their ids are back.
     """
-    return struct_of_text(text, "ids binary", tokenizer_worker, definition, end_id, id_kind(definition))["ids"]
+    kind = id_kind(definition)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_text = tokenizer_worker(definition, end_id, kind)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                keys, texts = batch.slice(start, ROWS_AT_ONCE).columns
+                ids = pa.array([of_text(text.as_py())[0] for text in texts], pa.binary())
+                yield pa.RecordBatch.from_arrays([keys, ids], ["id", "ids"])
+
+    rows = docs.select(F.col("doc_id").alias("id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary")
 
 
 def token_counts(encoded: DataFrame, kind: str) -> DataFrame:
@@ -233,6 +249,17 @@ def token_counts(encoded: DataFrame, kind: str) -> DataFrame:
     return partial.groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def files_for(spark: SparkSession, size: int, most: int) -> int:
+    """Files for ``size`` of something, ``most`` or less in each: equally many for every core.
+
+    Every file costs a file system some time and, on a local one, processes that
+    Hadoop starts to set its permissions.  While one starts, it shares the
+    executor's memory, which then counts twice.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, -(-size // (cores * most)))
+
+
 #: Stands for a null id in a block; no document may have it as its own id.
 NULL_ID = -(1 << 63)
 
@@ -242,7 +269,7 @@ def write_store(encoded: DataFrame, path: str, kind: str = "<u4") -> None:
 
     ``kind`` is the integer type of the packed ids.  ``encoded`` is read several times, so it should be a stored table.  The
     frequency table has one row per token of the vocabulary; it is the only
-    thing the driver sees.
+    thing the driver sees.  Blocks are made range by range, but ranges share files.
     """
     counted = token_counts(encoded, kind).collect()
     counts = np.zeros(max((row.token for row in counted), default=0) + 1, np.int64)
@@ -253,8 +280,8 @@ def write_store(encoded: DataFrame, path: str, kind: str = "<u4") -> None:
     spark.createDataFrame([(freq.tobytes(),)], "freq binary").coalesce(1).write.parquet(os.path.join(path, "frequencies"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, names = Coder(freq), TaskContext.get().partitionId(), BLOCKS.replace(",", "").split()[::2]
-        block, held, keys, size = 0, [], [], 0
+        coder, names = Coder(freq), BLOCKS.replace(",", "").split()[::2]
+        part, block, held, keys, size = 0, 0, [], [], 0
 
         def full() -> pa.RecordBatch:
             ids = np.concatenate(held)
@@ -265,7 +292,8 @@ def write_store(encoded: DataFrame, path: str, kind: str = "<u4") -> None:
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
 
         for batch in batches:
-            for key, ids in zip(*batch.columns):
+            for key, ids, number in zip(*batch.columns):
+                part = number.as_py()
                 held.append(np.frombuffer(ids.as_py(), kind))
                 keys.append(key.as_py() if key.is_valid else NULL_ID)
                 size += len(held[-1])
@@ -276,7 +304,10 @@ def write_store(encoded: DataFrame, path: str, kind: str = "<u4") -> None:
             yield full()
 
     ordered = encoded.select("id", "ids").repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(blocks, BLOCKS).write.parquet(os.path.join(path, "blocks"))
+    # The number of the range, which stays the same when one task takes several.
+    ranges = ordered.select("id", "ids", F.spark_partition_id().alias("part"))
+    files = files_for(spark, int(counts.sum()), FILE_TOKENS)
+    ranges.mapInArrow(blocks, BLOCKS).coalesce(files).write.options(**BUFFERS).parquet(os.path.join(path, "blocks"))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -324,12 +355,17 @@ def store_documents(docs: DataFrame, definition: str, path: str, end_id: int = 1
     """Tokenize ``docs`` (doc_id, text) and write them as a store at ``path``.
 
     A null or empty text has the end id only.  Rows with the same id follow
-    each other in no fixed order, and rows without an id come first.
+    each other in no fixed order, and rows without an id come first.  ``docs``
+    is read twice, first for the size of its texts.
     """
-    staged = os.path.join(workdir.run_dir(docs.sparkSession, "token-ids"), "encoded")
-    encoded = docs.select(F.col("doc_id").alias("id"), tokenize(F.col("text"), definition, end_id).alias("ids"))
-    encoded.write.option("compression", "zstd").parquet(staged)
-    write_store(docs.sparkSession.read.parquet(staged), path, id_kind(definition))
+    spark = docs.sparkSession
+    staged = os.path.join(workdir.run_dir(spark, "token-ids"), "encoded")
+    files = files_for(spark, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, FILE_TEXT)
+    # Spark puts the ends of input files last, and up to half of all splits may be ends without rows: two files for
+    # each core leave none idle.
+    encoded = tokenize(docs, definition, end_id).coalesce(2 * files)
+    encoded.write.options(compression="zstd", **BUFFERS).parquet(staged)
+    write_store(spark.read.parquet(staged), path, id_kind(definition))
 
 
 def stored_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
