@@ -60,11 +60,17 @@ def drop_blank_deleted(df: DataFrame, c: str = "content", markers: tuple[str, ..
 
 
 def sequence_ids(
-    df: DataFrame, order: list[str], prefix: str = "m_", out: str = "comment_id", position: str | None = None
+    df: DataFrame,
+    order: list[str],
+    prefix: str = "m_",
+    out: str = "comment_id",
+    position: str | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """``df`` plus ``out``: ``prefix`` and the row's 0-based position in ``order``.
 
-    With ``position`` set, the position itself is kept in that column as well.
+    With ``position`` set, the position itself is kept in that column as well;
+    with ``total`` set, every row has the number of all rows in that column.
 
     Positions are gapless and unique.  Rows are cut into blocks of the order
     key, each at most ``ID_BLOCK_ROWS`` rows; block sizes are counted (one small
@@ -79,7 +85,12 @@ def sequence_ids(
     sizes = blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per block: the running sum sees a table far smaller than the data.
     running = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = sizes.select(*keys, (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_start"))
+    everything = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = sizes.select(
+        *keys,
+        (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_start"),
+        F.sum("_cnt").over(everything).alias("_total"),
+    )
     # No broadcast hint: adaptive execution measures the start table once it
     # is built and broadcasts it only when it is actually small.
     within = Window.partitionBy(*keys).orderBy(F.col(last))
@@ -87,7 +98,9 @@ def sequence_ids(
     numbered = numbered.withColumn(out, F.concat(F.lit(prefix), F.col("_pos").cast("string")))
     if position:
         numbered = numbered.withColumnRenamed("_pos", position)
-    return numbered.drop("_blk", "_start", "_pos")
+    if total:
+        numbered = numbered.withColumnRenamed("_total", total)
+    return numbered.drop("_blk", "_start", "_total", "_pos")
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -39,19 +39,19 @@ def kept_messages(records: DataFrame) -> DataFrame:
 
 
 def numbered_messages(records: DataFrame) -> DataFrame:
-    """Kept records with gapless ``comment_id`` (and ``position``) in file order.
+    """Kept records with gapless ``comment_id`` (and ``position``) in file order, and their ``total`` number.
 
     Replicated records (with a ``copy`` column) are numbered copy by copy.
     """
     kept = kept_messages(records)
     order = COPY_ORDER if "copy" in kept.columns else FILE_ORDER
-    return ingest.sequence_ids(kept, order, position="position")
+    return ingest.sequence_ids(kept, order, position="position", total="total")
 
 
 def raw_messages(records: DataFrame) -> DataFrame:
-    """``position`` and the nine raw fields of every kept record, stamped now."""
+    """``position``, ``total`` and the nine raw fields of every kept record, stamped now."""
     stamped = ingest.stamp_ingest_time(numbered_messages(records))
-    return stamped.select("position", *RAW_FIELDS)
+    return stamped.select("position", "total", *RAW_FIELDS)
 
 
 def topic_rows(messages: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
@@ -72,8 +72,7 @@ def publish_records(records: DataFrame, topic: str, times: int = 1, partitions:
     messages = raw_messages(records)
     if times > 1:
         # Numbered once; a copy's position follows from its record's, so copies are never joined or shuffled.
-        n_kept = kept_messages(records).count()
-        position = F.col("copy").cast("bigint") * n_kept + F.col("position")
+        position = F.col("copy").cast("bigint") * F.col("total") + F.col("position")
         messages = ingest.replicate(ingest.spread(messages), times).withColumn("position", position)
         messages = messages.withColumn("comment_id", F.concat(F.lit("m_"), F.col("position")))
     topics.publish(topic_rows(messages, partitions), topic)
@@ -84,11 +83,11 @@ def stored_records(spark: SparkSession, csv_path: str) -> Iterator[DataFrame]:
     """The numbered records of the CSV files at ``csv_path``, stored while they are in use.
 
     Numbering and publishing read the records several times.  A CSV file is
-    parsed by one task each time; the stored copy is read by many.
+    parsed by one task, and only once; the stored copy is read by many.
     """
     scratch = workdir.Scratch(spark, "csv-records")
     try:
-        yield scratch.store(csvfiles.read_comment_csv(spark, csv_path), "records")
+        yield csvfiles.read_comment_csv(spark, csv_path, store=lambda parsed: scratch.store(parsed, "records"))
     finally:
         scratch.drop("records")
 
@@ -114,7 +113,7 @@ def amplify_csv(spark: SparkSession, csv_path: str, out_path: str, times: int =
 
 def score_records(records: DataFrame, lexicon: SentimentLexicon) -> DataFrame:
     """The 17 scored fields of every kept record, without going through a topic."""
-    messages = raw_messages(records).drop("position")
+    messages = raw_messages(records).drop("position", "total")
     cleaned = enrich_ops.drop_empty_clean(enrich_ops.add_clean_text(messages))
     return enrich_ops.score_rows(cleaned, lexicon).select(*SCORED_FIELDS)
 

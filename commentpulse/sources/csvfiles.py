@@ -8,6 +8,8 @@ cell reads as null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ def read_fields(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).csv(path)
 
 
-def read_comment_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_comment_csv(
+    spark: SparkSession, path: str | list[str], store: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``file_name, record_no`` and the header's columns of every record.
 
     ``file_name`` is the base name of the record's file and ``record_no`` its
@@ -39,7 +43,9 @@ def read_comment_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     different folders are numbered apart.
 
     Each use of the result parses the files twice, one task a file, or once if
-    it leaves out ``record_no``; a job that uses it more than once stores it first.
+    it leaves out ``record_no``.  A job that uses it more than once passes
+    ``store``, which writes the parsed records and returns the written copy:
+    the files are then parsed once, and all else is read from that copy.
     """
     raw = read_fields(spark, path)
     fields = raw.columns
@@ -49,6 +55,8 @@ def read_comment_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_rid"),
         *fields,
     )
+    if store:
+        tagged = store(tagged)
     firsts = tagged.groupBy("_path").agg(F.min("_rid").alias("_first"))
     # One row a file: sent to every task, so that records are not shuffled.
     numbered = tagged.join(F.broadcast(firsts), "_path", "left")

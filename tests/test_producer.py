@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from commentpulse.operators import ingest
 from commentpulse.plans import producer
 from commentpulse.schema import DUMP_FIELDS, RAW_FIELDS
-from commentpulse.sources import csvfiles, topics
+from commentpulse.sources import csvfiles, topics, workdir
 
 RECORD_SCHEMA = "file_name string, record_no bigint, subreddit string, body string, controversiality string, score string"
 
@@ -76,6 +76,16 @@ def test_ids_span_blocks(spark, monkeypatch):
     assert all(order.index((r.file_name, r.record_no)) == r.pos for r in got)
 
 
+def test_numbering_tells_how_many_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ID_BLOCK_ROWS", 2)
+    # The same record twice, and one without a file name, which gets no id but counts.
+    keys = [("a", 0), ("a", 0), ("a", 5), ("b", 1), (None, 0)]
+    rows = spark.createDataFrame(keys, "file_name string, record_no bigint")
+    got = ingest.sequence_ids(rows, ["file_name", "record_no"], position="pos", total="n").collect()
+    assert len(got) == 4 and {r.n for r in got} == {rows.count()}
+    assert ingest.sequence_ids(rows.limit(0), ["file_name", "record_no"], total="n").count() == 0
+
+
 def test_replicate_keeps_counts_and_means(spark):
     rec = _records(spark).withColumn("x", F.col("record_no").cast("double"))
     copies = ingest.replicate(rec, 50)
@@ -157,19 +167,25 @@ def test_odd_dump_matches_sql(spark, odd_tables):
     assert got == Counter(con.execute(producer.DUMP_COMMENT_IDS_SQL).fetchall())
 
 
-def test_ingest_parses_each_file_at_most_twice(spark, scratch, monkeypatch):
-    """Once for the records and once for where each file starts; the jobs then use the stored copy."""
+def test_ingest_parses_each_file_once(spark, scratch, monkeypatch):
+    """The parsed records are stored; record numbers, ids and messages come from the stored copy."""
     folder, topic = os.path.join(scratch, "csv"), os.path.join(scratch, "topic")
     csvfiles.write_comment_csv(_records(spark).select(*DUMP_FIELDS), folder)
-    plans = []
-    publish = topics.publish
+    parsed, plans = [], []
+    publish, store = topics.publish, workdir.Scratch.store
+
+    def watched_store(scratch, rows, name):
+        parsed.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(scratch, rows, name)
 
     def watched(rows, target):
         plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
         publish(rows, target)
 
     monkeypatch.setattr(topics, "publish", watched)
+    monkeypatch.setattr(workdir.Scratch, "store", watched_store)
     producer.ingest_csv(spark, folder, topic, times=3)
+    assert len(parsed) == 1 and parsed[0].count(" csv") == 1
     assert len(plans) == 1 and "csv" not in plans[0]
     ids = [row.comment_id for row in producer.read_messages(spark, topic).collect()]
     assert sorted(ids) == sorted(f"m_{i}" for i in range(3 * len(_kept_by_hand())))
