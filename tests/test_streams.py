@@ -60,8 +60,10 @@ def test_archive_is_exactly_once_across_restarts(spark, small_tables, scratch):
 
 
 def test_feed_round_trips_to_milliseconds(spark, small_tables):
-    gap = streams.fan_out_archive_feed(spark, small_tables).collect()
-    assert {r.sink: (r.missing, r.extra) for r in gap} == {"archive": (0, 0), "feed": (0, 0)}
+    gap = streams.fan_out_archive_feed(spark, small_tables)
+    assert {r.sink: (r.missing, r.extra) for r in gap.collect()} == {"archive": (0, 0), "feed": (0, 0)}
+    # Both sinks are compared with rows that were scored once.
+    assert gap._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
 def test_latest_window_replay_and_restart(spark, small_tables, scratch):
@@ -184,6 +186,17 @@ def test_multiset_gap_counts_rows_with_nulls_without_a_join(spark):
     assert "Join" not in gap._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_multiset_gap_of_several_sinks(spark):
+    expected = spark.createDataFrame([("x", None), ("x", None), (None, "x")], "a string, b string")
+    sinks = {"short": expected.limit(1), "whole": expected, "doubled": expected.unionByName(expected), "empty": expected.limit(0)}
+    gaps = streams.multiset_gap(expected, sinks, ["a", "b"])
+    assert gaps.columns == ["sink", "missing", "extra"]
+    assert sorted(gaps.collect()) == [("doubled", 0, 3), ("empty", 3, 0), ("short", 2, 0), ("whole", 0, 0)]
+    # Without any rows there is nothing to count, but still a row for each sink.
+    nothing = expected.limit(0)
+    assert streams.multiset_gap(nothing, {"one": nothing, "two": nothing}, ["a", "b"]).collect() == [("one", None, None), ("two", None, None)]
+
+
 def test_window_computes_only_the_columns_it_keeps(spark, small_tables, scratch):
     scored = consumer.scored_stream(spark, tables.table_path(small_tables, "topic_messages"), batch.load_lexicon(spark, small_tables))
     failing = scored.withColumn("unused", F.raise_error(F.col("author")))
