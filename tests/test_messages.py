@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from commentpulse.functions.codec import decode_value
 from commentpulse.functions.sentiment import SentimentLexicon
 from commentpulse.operators import enrich
 from commentpulse.schema import SCORED_FIELDS
@@ -44,6 +45,14 @@ def test_decode(spark):
         assert all(got[bad][f] is None for f in ("content", "created_utc", "subreddit"))
 
 
+def test_each_message_is_parsed_once(spark):
+    """Spark computes a repeated expression once only where it finds it to be common to all rows."""
+    plan = _topic(spark).select(decode_value("value").alias("m"))._jdf.queryExecution().executedPlan()
+    repeated = spark._jvm.org.apache.spark.sql.catalyst.expressions.EquivalentExpressions(False)
+    repeated.addExprTree(plan.expressions().head(), getattr(repeated, "addExprTree$default$2")())
+    assert "from_json" in repeated.getCommonSubexpressions().toString()
+
+
 def test_enrich_keeps_and_drops(spark):
     lex = SentimentLexicon.from_frames(
         spark.createDataFrame([("deleted", -1.0)], "term string, mean_valence double"),
